@@ -40,6 +40,16 @@ def latest_orders(order_changes: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     )
 
 
+def stored_orders(order_changes: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """The order table as stored: published columns plus the version's captured_at for merges."""
+    return latest_orders(order_changes, tz).select(*ORDER_COLUMNS, "captured_at")
+
+
+def stored_members(member_changes: DataFrame) -> DataFrame:
+    """The member table as stored: published columns plus captured_at for merges."""
+    return latest_members(member_changes).select(*MEMBER_COLUMNS, "captured_at")
+
+
 def order_table(order_changes: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """The order table in its published columns."""
     return latest_orders(order_changes, tz).select(*ORDER_COLUMNS)

@@ -86,3 +86,22 @@ SALE_DETAIL_COLUMNS = [
     "sku_category1_id", "sku_category2_id", "sku_category3_id", "sku_category1_name", "sku_category2_name",
     "sku_category3_name", "spu_id", "sku_num", "order_count", "order_amount", "dt",
 ]
+
+# Stored order and member tables keep the version's capture time for merges.
+ORDER_STORED = _s(
+    ("order_id", LongType()), ("user_id", LongType()), ("province_id", IntegerType()),
+    ("order_status", StringType()), ("total_amount", MONEY), ("payment_way", StringType()),
+    ("create_time", TimestampType()), ("operate_time", TimestampType()), ("create_hour", StringType()),
+    ("captured_at", TimestampType()), ("create_date", StringType()),
+)
+MEMBER_STORED = _s(
+    ("user_id", LongType()), ("login_name", StringType()), ("nick_name", StringType()), ("gender", StringType()),
+    ("birthday", DateType()), ("user_level", IntegerType()), ("email", StringType()), ("province_id", IntegerType()),
+    ("create_time", TimestampType()), ("operate_time", TimestampType()), ("captured_at", TimestampType()),
+    ("bucket", IntegerType()),
+)
+LINE_STORED = _s(
+    ("detail_id", LongType()), ("order_id", LongType()), ("sku_id", LongType()), ("order_price", MONEY),
+    ("sku_num", IntegerType()), ("create_time", TimestampType()), ("captured_at", TimestampType()),
+    ("create_date", StringType()),
+)

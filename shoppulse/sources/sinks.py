@@ -24,7 +24,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
     """Read a table written by this package; an absent table reads as empty."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
