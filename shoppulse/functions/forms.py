@@ -53,3 +53,18 @@ def form_decode(raw) -> Column:
     """
     r = _col(raw)
     return F.when(decode_problem(r).isNull(), F.try_url_decode(r))
+
+
+def may_contain(body, word: str) -> Column:
+    """False only when the decoded form body cannot contain ``word`` anywhere, even inside JSON.
+
+    A decoded character comes from itself or from its %XX escape, and a JSON
+    string can also spell it with a backslash escape. So unless the body has
+    the word literally, an escape of one of its letters, or a backslash, no
+    log in it can hold the word. The test is a plain scan, much cheaper than
+    decoding and parsing, and it never drops a row that could match.
+    """
+    b = _col(body)
+    letters = sorted({f"{ord(ch):02x}" for ch in word})
+    escapes = "|".join(letters + ["5c"])
+    return b.contains(word) | b.contains("\\") | b.rlike(f"(?i)%({escapes})")

@@ -97,8 +97,13 @@ def launch_count(startups: DataFrame, day: str) -> DataFrame:
 
 
 def first_days(startups: DataFrame, key: str = "mid") -> DataFrame:
-    """key, first_day: the earliest logdate of each key over all its startups."""
-    return startups.groupBy(key).agg(F.min(F.to_date("logdate")).alias("first_day"))
+    """key, first_day: the earliest logdate of each key over all its startups.
+
+    Reduces to distinct (logdate, key) first; a plan that also counts daily
+    actives from the same keys then shares that shuffle.
+    """
+    keys = startups.select("logdate", key).distinct()
+    return keys.groupBy(key).agg(F.min(F.to_date("logdate")).alias("first_day"))
 
 
 def new_devices(startups: DataFrame, day: str) -> DataFrame:
@@ -137,3 +142,17 @@ def day_over_day(daily: DataFrame) -> DataFrame:
     joined = daily.join(prev, "logdate", "left")
     pct = F.try_divide((F.col("dau") - F.col("previous")) * F.lit(100.0), F.col("previous").cast("double"))
     return joined.select("logdate", "dau", "previous", F.when(F.col("previous").isNotNull(), pct).alias("change_pct"))
+
+
+def daily_and_new(startups: DataFrame) -> DataFrame:
+    """logdate, dau, new_mid in one shuffle on mid.
+
+    Each device carries the set of days it was active (bounded by the
+    calendar, and merged map-side), from which both the daily-active count
+    and the device's first day follow.
+    """
+    per_device = startups.groupBy("mid").agg(F.collect_set(F.to_date("logdate")).alias("days"))
+    rows = per_device.select(F.explode("days").alias("day"), F.array_min("days").alias("first"))
+    return rows.groupBy(F.col("day").cast("string").alias("logdate")).agg(
+        F.count(F.lit(1)).alias("dau"), F.count_if(F.col("day") == F.col("first")).alias("new_mid")
+    )

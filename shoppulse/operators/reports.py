@@ -116,12 +116,15 @@ def hourly_json(comparison: DataFrame) -> DataFrame:
     )
 
 
-def daily_dashboard(dau_daily: DataFrame, new_daily: DataFrame, amount_daily: DataFrame) -> DataFrame:
-    """date, dau, new_mid, order_amount for every date with a startup or an order."""
-    a = dau_daily.select(F.col("logdate").alias("date"), "dau")
-    n = new_daily.select(F.col("logdate").alias("date"), F.col("ct").alias("new_mid"))
+def daily_dashboard(devices_daily: DataFrame, amount_daily: DataFrame) -> DataFrame:
+    """date, dau, new_mid, order_amount for every date with a startup or an order.
+
+    ``devices_daily`` has logdate, dau, new_mid; ``amount_daily`` has
+    create_date, order_amount. Both have one row per day.
+    """
+    a = devices_daily.select(F.col("logdate").alias("date"), "dau", "new_mid")
     o = amount_daily.select(F.col("create_date").alias("date"), "order_amount")
-    out = a.join(n, "date", "full").join(o, "date", "full")
+    out = a.join(o, "date", "full")
     return out.select(
         "date", F.coalesce("dau", F.lit(0)).cast("long").alias("dau"),
         F.coalesce("new_mid", F.lit(0)).cast("long").alias("new_mid"), "order_amount",

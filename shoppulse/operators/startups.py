@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.columns import computed_once
+from shoppulse.functions.forms import may_contain
 from shoppulse.functions.logjson import json_int, json_text, json_type, parse_log
 from shoppulse.operators.collector import STARTUP, decode_requests
 from shoppulse.settings import LOCAL_TZ
@@ -27,7 +28,8 @@ def startups(posts: DataFrame, tz: str = LOCAL_TZ, keep=("request_id", "delivere
     ``mid`` is a non-empty JSON string. Text fields keep their JSON text;
     any client ``ts`` is ignored in favour of the receive time.
     """
-    typed = _typed(posts, tz).where(F.col("log_type") == STARTUP)
+    candidates = posts.where(may_contain("body", STARTUP))
+    typed = _typed(candidates, tz).where(F.col("log_type") == STARTUP)
     good_mid = (json_type("v", "mid") == "STRING") & (json_text("v", "mid") != "")
     return typed.where(good_mid).select(
         *keep,
@@ -40,7 +42,7 @@ def startups(posts: DataFrame, tz: str = LOCAL_TZ, keep=("request_id", "delivere
 
 def startups_without_device(posts: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Startup-topic logs that lack a usable ``mid``: the parse job's quarantine."""
-    typed = _typed(posts, tz).where(F.col("log_type") == STARTUP)
+    typed = _typed(posts.where(may_contain("body", STARTUP)), tz).where(F.col("log_type") == STARTUP)
     good_mid = (json_type("v", "mid") == "STRING") & (json_text("v", "mid") != "")
     return typed.where(~F.coalesce(good_mid, F.lit(False))).select(
         "request_id", "received_at", "body", F.lit("no_mid").alias("reject_reason")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from shoppulse.operators import activity as act
 from shoppulse.operators import dedup
 from shoppulse.plans.inputs import EXAMPLE_CUTS, EXAMPLE_DAY, EXAMPLE_SEEN_CUT, EXAMPLE_UPSERT_CUT, cut, posts, startups
-from shoppulse.schemas import DAU, DAU_COLUMNS
+from shoppulse.schemas import DAU_COLUMNS, DAU_STORED
 from shoppulse.settings import LOCAL_TZ
 from shoppulse.sources import sinks
 
-DAU_STORED = DAU.add("request_id", "long")
+
 
 
 def _day_keys(spark, base, day, tz):

@@ -92,9 +92,8 @@ def hour_map(spark: SparkSession, base: str, metric_id: str = "dau", day: str =
 
 def daily_dashboard(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> DataFrame:
     """date, dau, new_mid, order_amount for every date with a startup or an order."""
-    s = startups(spark, base, tz=tz)
     return rp.daily_dashboard(
-        act.daily_active_counts(s), act.new_devices_daily(s),
+        act.daily_and_new(startups(spark, base, tz=tz)),
         od.order_amount_by_hour(_orders(spark, base, tz)).groupBy("create_date").agg(
             F.sum("order_amount").alias("order_amount")),
     )

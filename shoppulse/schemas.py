@@ -105,3 +105,6 @@ LINE_STORED = _s(
     ("sku_num", IntegerType()), ("create_time", TimestampType()), ("captured_at", TimestampType()),
     ("create_date", StringType()),
 )
+
+# The daily-active table as stored keeps the winning request id for tie-breaks in merges.
+DAU_STORED = StructType(DAU.fields + [StructField("request_id", LongType(), True)])

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shoppulse.operators import activity as act
 from shoppulse.operators import dedup
 from shoppulse.operators.startups import startups, startups_without_device
-from shoppulse.schemas import DAU, DAU_COLUMNS
+from shoppulse.schemas import DAU_COLUMNS, DAU_STORED
 from shoppulse.settings import LATENESS, LOCAL_TZ
 from shoppulse.sources import sinks
 from shoppulse.streaming.runner import start
 
-DAU_STORED = DAU.add("request_id", "long")
+
 _CARRIED = ["uid", "appid", "area", "os", "ch", "type", "vs", "logdate", "loghour"]
 
 
