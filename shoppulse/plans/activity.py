@@ -139,7 +139,7 @@ def dau_increment(spark: SparkSession, base: str, out: str | None = None, cuts:
     sinks.overwrite_partitions(stored.select(*DAU_STORED.fieldNames()), out, ["logdate"])
     table = sinks.read_partitioned(spark, out, DAU_STORED)
     fresh = act.first_launch(dedup.delivered_between(s, c1, c2))
-    new_rows = fresh.join(table.select("logdate", "mid"), ["logdate", "mid"], "left_anti").checkpoint(eager=True)
+    new_rows = sinks.cut_lineage(fresh.join(table.select("logdate", "mid"), ["logdate", "mid"], "left_anti"))
     new_rows.select(*DAU_STORED.fieldNames()).write.mode("append").partitionBy("logdate").parquet(out)
     return new_rows.select(*DAU_COLUMNS)
 

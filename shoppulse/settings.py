@@ -18,6 +18,10 @@ LATENESS = "2 hours"
 TRIGGER = "5 seconds"
 
 
+# Folders created for local sessions that run without spark.checkpoint.dir, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def state_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job-owned tables.
 
@@ -26,18 +30,25 @@ def state_root(spark: SparkSession) -> str:
     and recorded in the session; on a cluster an unset value is an error,
     because a machine-local folder would not survive a lost executor.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
+    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{conf.rstrip('/')}/rdd")
         return conf.rstrip("/")
+    app = spark.sparkContext.applicationId
+    if app in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[app]
+    if spark.sparkContext.getCheckpointDir():
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running the jobs")
-    path = tempfile.mkdtemp(prefix="shoppulse-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
-    return path
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        path = tempfile.mkdtemp(prefix="shoppulse-")
+        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
+        _LOCAL_ROOTS[app] = path
+    return _LOCAL_ROOTS[app]
 
 
 def job_dir(spark: SparkSession, name: str) -> str:

@@ -42,6 +42,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
     )
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage."""
+    state_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def touched_values(df: DataFrame, col: str) -> list:
     """Distinct partition values a batch touches (days or hours: bounded by the calendar)."""
     return [r[0] for r in df.select(col).distinct().collect()]
@@ -55,14 +61,14 @@ def merge_by_key(spark: SparkSession, path: str, schema: StructType, new_rows: D
     must be associative and idempotent. Only partitions holding new rows are
     read and rewritten. Returns the number of partitions rewritten.
     """
-    new_rows = new_rows.select(*schema.fieldNames()).checkpoint(eager=True)
+    new_rows = cut_lineage(new_rows.select(*schema.fieldNames()))
     parts = touched_values(new_rows, partition_col)
     if not parts:
         return 0
     stored = read_partitioned(spark, path, schema).where(F.col(partition_col).isin(parts))
     merged = winner(stored.unionByName(new_rows)).select(*schema.fieldNames())
     # The merged rows are cut from the stored files before those files are replaced.
-    merged = merged.checkpoint(eager=True)
+    merged = cut_lineage(merged)
     overwrite_partitions(merged, path, [partition_col])
     return len(parts)
 

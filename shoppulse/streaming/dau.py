@@ -10,6 +10,7 @@ from shoppulse.operators import activity as act
 from shoppulse.operators import dedup
 from shoppulse.operators.startups import startups, startups_without_device
 from shoppulse.schemas import DAU_COLUMNS, DAU_STORED
+from shoppulse.functions.timecols import day_end_local_millis, local_millis
 from shoppulse.settings import LATENESS, LOCAL_TZ
 from shoppulse.sources import sinks
 from shoppulse.streaming.runner import start
@@ -34,9 +35,10 @@ def earliest_launch_stream(stream: DataFrame, tz: str = LOCAL_TZ, lateness: str
     """Per local day and device, the earliest startup so far, as an update-mode aggregate.
 
     Event time is shifted into the local zone so that one-day windows cut at
-    local midnight. The watermark is taken over every delivered row; a
-    window's state is released, and later rows for it are dropped, once its
-    end is at or before the watermark.
+    local midnight, and a window's state is released once its end passes the
+    watermark. Spark filters late input with the previous batch's watermark,
+    so this form closes a day one micro-batch later than ``run_dau``; it
+    suits sinks that only need per-window updates.
     """
     timed = stream.withColumn("event_time", F.from_utc_timestamp("received_at", tz)).withWatermark(
         "event_time", lateness)
@@ -50,20 +52,89 @@ def earliest_launch_stream(stream: DataFrame, tz: str = LOCAL_TZ, lateness: str
     )
 
 
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def prior_event_time(spark, marks: str, batch_id: int) -> int | None:
+    """Largest local event time (ms) of all batches before ``batch_id``, from the marker files."""
+    folder, fs = _fs(spark, marks)
+    if not fs.exists(folder):
+        return None
+    names = [int(st.getPath().getName()) for st in fs.listStatus(folder) if st.getPath().getName().isdigit()]
+    earlier = [n for n in names if n < batch_id]
+    if not earlier:
+        return None
+    path, _ = _fs(spark, f"{marks}/{max(earlier):020d}")
+    stream = fs.open(path)
+    try:
+        return int(spark.sparkContext._jvm.java.io.DataInputStream(stream).readLong())
+    finally:
+        stream.close()
+
+
+def record_event_time(spark, marks: str, batch_id: int, running_max: int) -> None:
+    """Store the running maximum through ``batch_id``; a retried batch writes the same value."""
+    path, fs = _fs(spark, f"{marks}/{batch_id:020d}")
+    out = fs.create(path, True)
+    try:
+        data = spark.sparkContext._jvm.java.io.DataOutputStream(out)
+        data.writeLong(running_max)
+        data.flush()
+    finally:
+        out.close()
+
+
+def apply_dau_batch(spark, df: DataFrame, batch_id: int, table: str, marks: str, late_path: str | None,
+                    tz: str = LOCAL_TZ, lateness_ms: int = 7_200_000) -> None:
+    """One micro-batch of the earliest-launch daily-active job.
+
+    A startup is late when its local day ended at or before the largest event
+    time of all earlier batches minus the lateness. Late startups are counted
+    per day (and never touch the table); the rest are reduced to one row per
+    (logdate, mid) and merged so that an earlier launch replaces a stored
+    one. Closed days are never rewritten, and no per-device state outlives
+    the batch.
+    """
+    prior = prior_event_time(spark, marks, batch_id)
+    batch_max = df.agg(F.max(local_millis("received_at", tz))).first()[0]
+    rows = startups(df, tz)
+    if prior is not None:
+        late = day_end_local_millis("logdate") <= F.lit(prior - lateness_ms)
+    else:
+        late = F.lit(False)
+    marked = rows.withColumn("late", late)
+    if late_path is not None:
+        counts = marked.where("late").groupBy("logdate").agg(F.count(F.lit(1)).alias("dropped_rows")).withColumn(
+            "batch", F.lit(batch_id).cast("long"))
+        sinks.overwrite_partitions(counts, late_path, ["batch"])
+    kept = marked.where(~F.col("late")).drop("late")
+    sinks.merge_by_key(spark, table, DAU_STORED, act.first_launch(kept), "logdate", dedup._merge)
+    running = max(v for v in (prior, batch_max) if v is not None) if (prior or batch_max) else None
+    if running is not None:
+        record_event_time(spark, marks, batch_id, running)
+
+
 def run_dau(stream: DataFrame, table: str, checkpoint: str, quarantine: str | None = None, once: bool = False,
-            tz: str = LOCAL_TZ, lateness: str = LATENESS) -> list[StreamingQuery]:
-    """Keep the daily-active table current: each batch's updated keys are merged by (logdate, mid).
+            tz: str = LOCAL_TZ, lateness_ms: int = 7_200_000) -> list[StreamingQuery]:
+    """Keep the daily-active table current with each device's earliest launch per local day.
 
-    A second query on the same source appends startups without a device to
-    ``quarantine``.
+    Late startups are counted under ``<checkpoint>/late``. A second query on
+    the same source appends startups without a device to ``quarantine``.
     """
     spark = stream.sparkSession
-    rows = earliest_launch_stream(stream, tz, lateness)
+    marks, late_path = f"{checkpoint}/event_time", f"{checkpoint}/late"
 
-    def upsert(df: DataFrame, batch_id: int) -> None:
-        sinks.merge_by_key(spark, table, DAU_STORED, df, "logdate", dedup._merge)
+    def each(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            apply_dau_batch(spark, df, batch_id, table, marks, late_path, tz, lateness_ms)
+        finally:
+            df.unpersist()
 
-    queries = [start(rows.writeStream.outputMode("update").foreachBatch(upsert), f"{checkpoint}/dau", once)]
+    queries = [start(stream.writeStream.foreachBatch(each), f"{checkpoint}/dau", once)]
     if quarantine:
         bad = startups_without_device(stream, tz)
         queries.append(start(bad.writeStream.format("parquet").option("path", quarantine),
@@ -82,7 +153,7 @@ def run_dau_first_arrival(stream: DataFrame, table: str, checkpoint: str, once:
     spark = stream.sparkSession
 
     def append_new(df: DataFrame, batch_id: int) -> None:
-        firsts = act.first_launch(df).checkpoint(eager=True)
+        firsts = sinks.cut_lineage(act.first_launch(df))
         days = sinks.touched_values(firsts, "logdate")
         if not days:
             return

@@ -52,7 +52,7 @@ def run_order_amounts(stream: DataFrame, table: str, hourly: str, checkpoint: st
         if not days:
             return
         orders = read_orders(spark, table).where(F.col("create_date").isin(days))
-        sums = od.order_amount_by_hour(orders).checkpoint(eager=True)
+        sums = sinks.cut_lineage(od.order_amount_by_hour(orders))
         sinks.overwrite_partitions(sums, hourly, ["create_date"])
 
     return start(stream.writeStream.foreachBatch(update), checkpoint, once)

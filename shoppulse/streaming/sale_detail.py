@@ -83,7 +83,7 @@ def apply_changes(spark: SparkSession, root: str, batch: DataFrame, skus: DataFr
     day_orders = orders.where(F.col("create_date").isin(days))
     day_lines = lines.join(day_orders.select("order_id"), "order_id", "left_semi")
     rows = sl.build_sale_detail(day_lines, day_orders, members, skus, categories, tz)
-    sinks.overwrite_partitions(rows.checkpoint(eager=True), tables["sale_detail"], ["dt"])
+    sinks.overwrite_partitions(sinks.cut_lineage(rows), tables["sale_detail"], ["dt"])
     return days
 
 
