@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators import activity as act
 from shoppulse.operators import dedup
-from shoppulse.plans.inputs import EXAMPLE_CUTS, EXAMPLE_DAY, EXAMPLE_SEEN_CUT, EXAMPLE_UPSERT_CUT, cut, posts, startups
+from shoppulse.plans.inputs import (
+    EXAMPLE_CUTS, EXAMPLE_DAY, EXAMPLE_SEEN_CUT, EXAMPLE_UPSERT_CUT, STARTUPS_SQL, cut, posts, startups,
+)
 from shoppulse.schemas import DAU_COLUMNS, DAU_STORED
 from shoppulse.settings import LOCAL_TZ
 from shoppulse.sources import sinks
@@ -167,3 +169,68 @@ def late_launches_dropped(spark: SparkSession, base: str, tz: str = LOCAL_TZ) ->
 def dau_reconcile(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> DataFrame:
     """logdate, devices, stream_devices, moved_hour."""
     return dedup.dau_reconcile(startups(spark, base, tz=tz), posts(spark, base), tz=tz)
+
+
+# Reference SQL (DuckDB, raw tables as views) for the example parameters: day 2026-03-10,
+# seen cut 2026-03-10 12:00 and delivery cuts 2026-03-10 / 2026-03-11 00:00 at UTC+8.
+_DAY = "'2026-03-10'"
+DAU_TOTAL_SQL = STARTUPS_SQL + f"SELECT count(*) AS ct FROM dau WHERE logdate = {_DAY}"
+DAU_HOURLY_SQL = STARTUPS_SQL + f"SELECT loghour, count(*) AS ct FROM dau WHERE logdate = {_DAY} GROUP BY loghour"
+CUMULATIVE_DAU_SQL = STARTUPS_SQL + f"""
+SELECT lpad(CAST(h AS VARCHAR), 2, '0') AS loghour,
+       (SELECT count(*) FROM dau WHERE logdate = {_DAY} AND CAST(loghour AS INT) <= h) AS ct
+FROM range(24) t(h)"""
+ACTIVE_BY_HOUR_SQL = STARTUPS_SQL + f"""
+SELECT loghour, count(DISTINCT mid) AS ct FROM startups WHERE logdate = {_DAY} GROUP BY loghour"""
+LAUNCH_COUNT_SQL = STARTUPS_SQL + f"SELECT count(DISTINCT request_id) AS ct FROM startups WHERE logdate = {_DAY}"
+NEW_DEVICES_SQL = STARTUPS_SQL + f"""
+SELECT count(*) AS ct FROM (SELECT mid, min(logdate) AS first_day FROM startups GROUP BY mid)
+WHERE first_day = {_DAY}"""
+NEW_DEVICES_DAILY_SQL = STARTUPS_SQL + """
+SELECT first_day AS logdate, count(*) AS ct FROM (SELECT mid, min(logdate) AS first_day FROM startups GROUP BY mid)
+GROUP BY first_day"""
+NEW_USERS_SQL = STARTUPS_SQL + f"""
+SELECT count(*) AS ct FROM (SELECT uid, min(logdate) AS first_day FROM startups
+                            WHERE uid IS NOT NULL AND uid <> '' GROUP BY uid)
+WHERE first_day = {_DAY}"""
+DAY_OVER_DAY_SQL = STARTUPS_SQL + """
+, daily AS (SELECT logdate, count(*) AS dau FROM dau GROUP BY logdate)
+SELECT d.logdate, d.dau, p.dau AS previous,
+       CASE WHEN p.dau IS NOT NULL AND p.dau <> 0 THEN 100.0 * (d.dau - p.dau) / p.dau END AS change_pct
+FROM daily d LEFT JOIN daily p ON CAST(p.logdate AS DATE) = CAST(d.logdate AS DATE) - 1"""
+DAU_REBUILD_SQL = STARTUPS_SQL + "SELECT mid, uid, appid, area, os, ch, type, vs, logdate, loghour, ts FROM dau"
+UPSERT_DAU_SQL = DAU_REBUILD_SQL
+SEEN_DEVICES_SQL = STARTUPS_SQL + f"""
+SELECT DISTINCT logdate, mid FROM startups
+WHERE logdate = {_DAY} AND delivered_at < TIMESTAMPTZ '2026-03-10 04:00:00+00'"""
+_WINDOW = """
+, seen AS (SELECT DISTINCT logdate, mid FROM startups WHERE delivered_at < TIMESTAMPTZ '2026-03-09 16:00:00+00'),
+fresh AS (SELECT s.* FROM startups s ANTI JOIN seen USING (logdate, mid)
+          WHERE delivered_at >= TIMESTAMPTZ '2026-03-09 16:00:00+00'
+            AND delivered_at < TIMESTAMPTZ '2026-03-10 16:00:00+00')"""
+DROP_SEEN_SQL = STARTUPS_SQL + _WINDOW + "SELECT request_id, delivered_at, mid, logdate, loghour, ts FROM fresh"
+DAU_INCREMENT_SQL = STARTUPS_SQL + _WINDOW + """
+SELECT mid, uid, appid, area, os, ch, type, vs, logdate, loghour, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY logdate, mid ORDER BY ts, request_id) AS r FROM fresh) WHERE r = 1"""
+DAU_STREAM_FIRST_ARRIVAL_SQL = STARTUPS_SQL + """
+SELECT mid, uid, appid, area, os, ch, type, vs, logdate, loghour, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY logdate, mid
+                               ORDER BY epoch_ms(delivered_at) // 5000, ts, request_id) AS r FROM startups)
+WHERE r = 1"""
+_LATE = """
+, batches AS (SELECT epoch_ms(delivered_at) // 5000 AS batch, max(epoch_ms(received_at)) AS m
+              FROM app_posts GROUP BY 1),
+marks AS (SELECT batch, max(m) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+          FROM batches),
+marked AS (SELECT s.*, coalesce(epoch_ms(CAST(CAST(logdate AS DATE) + 1 AS TIMESTAMP)) - 28800000
+                                <= w - 7200000, false) AS late
+           FROM startups s JOIN marks ON marks.batch = epoch_ms(s.delivered_at) // 5000)"""
+DAU_STREAM_SQL = STARTUPS_SQL + _LATE + """
+SELECT mid, uid, appid, area, os, ch, type, vs, logdate, loghour, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY logdate, mid ORDER BY ts, request_id) AS r
+  FROM marked WHERE NOT late) WHERE r = 1"""
+LATE_LAUNCHES_DROPPED_SQL = STARTUPS_SQL + _LATE + """
+, per_key AS (SELECT logdate, mid, count(*) FILTER (WHERE late) AS dropped, bool_or(NOT late) AS any_kept
+              FROM marked GROUP BY logdate, mid)
+SELECT logdate, sum(dropped)::BIGINT AS dropped_rows, count(*) FILTER (WHERE NOT any_kept) AS lost_devices
+FROM per_key WHERE dropped > 0 GROUP BY logdate"""

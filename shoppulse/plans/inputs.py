@@ -70,3 +70,31 @@ def cut(text: str, tz: str = LOCAL_TZ) -> dt.datetime:
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
+
+
+# DuckDB statement prefix that binds startups from app_posts, used by the reference SQL of the
+# daily-active jobs: first logString field, strict form decoding, a JSON object whose type is
+# exactly 'startup' and whose mid is a non-empty string; local date and hour at UTC+8.
+STARTUPS_SQL = """
+WITH req AS (
+  SELECT request_id, delivered_at, received_at, epoch_ms(received_at) AS ts,
+         make_timestamp((epoch_ms(received_at) + 28800000) * 1000) AS lt,
+         regexp_matches(body, '(^|&)logString(=|&|$)') AS has_field,
+         substr(regexp_extract(body, '(^|&)logString(=[^&]*)?(&|$)', 2), 2) AS raw
+  FROM app_posts),
+dec AS (
+  SELECT *, CASE WHEN has_field AND NOT regexp_matches(raw, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+                 THEN try(url_decode(replace(raw, '+', '%20'))) END AS log
+  FROM req),
+js AS (SELECT *, CASE WHEN json_valid(log) THEN log::JSON END AS j FROM dec),
+startups AS (
+  SELECT request_id, delivered_at, ts, strftime(lt, '%Y-%m-%d') AS logdate, strftime(lt, '%H') AS loghour,
+         j->>'$.mid' AS mid, j->>'$.uid' AS uid, j->>'$.appid' AS appid, j->>'$.area' AS area,
+         j->>'$.os' AS os, j->>'$.ch' AS ch, 'startup' AS type, j->>'$.vs' AS vs
+  FROM js
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.type') = 'VARCHAR' AND j->>'$.type' = 'startup'
+    AND json_type(j, '$.mid') = 'VARCHAR' AND j->>'$.mid' <> ''),
+dau AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY logdate, mid ORDER BY ts, request_id) AS rn
+                 FROM startups) WHERE rn = 1)
+"""

@@ -83,3 +83,30 @@ def order_amount_total(spark: SparkSession, base: str, day: str = EXAMPLE_DAY, t
 def order_amount_hourly(spark: SparkSession, base: str, day: str = EXAMPLE_DAY, tz: str = LOCAL_TZ) -> DataFrame:
     """create_hour, order_amount for ``day``."""
     return od.order_amount_hourly(od.latest_orders(table(spark, base, "order_changes"), tz), day)
+
+
+# Reference SQL (DuckDB, raw tables as views) for the example day 2026-03-10 at UTC+8.
+ORDERS_SQL = """
+WITH o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+                                                        ORDER BY operate_time DESC, captured_at DESC) AS rn
+                          FROM order_changes) WHERE rn = 1),
+orders AS (SELECT order_id, user_id, province_id, order_status, total_amount, payment_way, create_time, operate_time,
+                  strftime(make_timestamp((epoch_ms(create_time) + 28800000) * 1000), '%Y-%m-%d') AS create_date,
+                  strftime(make_timestamp((epoch_ms(create_time) + 28800000) * 1000), '%H') AS create_hour
+           FROM o)
+"""
+INGEST_ORDERS_SQL = ORDERS_SQL + "SELECT * FROM orders"
+ORDER_AMOUNT_TOTAL_SQL = ORDERS_SQL + "SELECT sum(total_amount) AS order_amount FROM orders WHERE create_date = '2026-03-10'"
+ORDER_AMOUNT_HOURLY_SQL = ORDERS_SQL + """
+SELECT create_hour, sum(total_amount) AS order_amount FROM orders WHERE create_date = '2026-03-10' GROUP BY create_hour"""
+SYNC_MEMBERS_SQL = """
+SELECT user_id, login_name, nick_name, gender, birthday, user_level, email, province_id, create_time, operate_time
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY operate_time DESC, captured_at DESC) AS rn
+      FROM member_changes) WHERE rn = 1"""
+INGEST_ORDER_LINES_SQL = """
+SELECT DISTINCT detail_id, order_id, sku_id, order_price, sku_num,
+       strftime(make_timestamp((epoch_ms(create_time) + 28800000) * 1000), '%Y-%m-%d') AS create_date
+FROM order_line_changes WHERE order_id IN (SELECT order_id FROM order_changes)"""
+ORPHAN_ORDER_LINES_SQL = """
+SELECT DISTINCT detail_id, order_id, sku_id, order_price, sku_num, captured_at
+FROM order_line_changes WHERE order_id NOT IN (SELECT order_id FROM order_changes)"""

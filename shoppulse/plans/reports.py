@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shoppulse.operators import activity as act
 from shoppulse.operators import orders as od
 from shoppulse.operators import reports as rp
-from shoppulse.plans.inputs import EXAMPLE_DAY, startups, table
+from shoppulse.plans.inputs import EXAMPLE_DAY, STARTUPS_SQL, startups, table
+from shoppulse.plans.orders import ORDERS_SQL
 from shoppulse.settings import LOCAL_TZ
 
 
@@ -108,3 +109,35 @@ def hourly_report_all_days(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -
         F.col("create_date").alias("date"), F.col("create_hour").alias("hour"), F.col("order_amount").alias("value"))
     dates = keys.select(F.col("logdate").alias("date")).union(order_hourly.select("date")).distinct()
     return rp.hourly_report_all_days(dates, dau_hourly, order_hourly)
+
+
+# Reference SQL (DuckDB, raw tables as views) for the example day 2026-03-10 and metric 'dau'.
+REALTIME_TOTAL_SQL = STARTUPS_SQL.replace("WITH req AS", "WITH " + ORDERS_SQL.strip()[5:] + ", req AS", 1) + """
+SELECT 'dau' AS id, '新增日活' AS name, CAST((SELECT count(*) FROM dau WHERE logdate = '2026-03-10') AS DOUBLE) AS value
+UNION ALL
+SELECT 'new_mid', '新增设备', CAST((SELECT count(*) FROM (SELECT mid, min(logdate) AS f FROM startups GROUP BY mid)
+                                   WHERE f = '2026-03-10') AS DOUBLE)
+UNION ALL
+SELECT 'order_amount', '新增交易额', CAST((SELECT sum(total_amount) FROM orders WHERE create_date = '2026-03-10') AS DOUBLE)"""
+DAU_VS_YESTERDAY_SQL = STARTUPS_SQL + """
+SELECT CASE WHEN logdate = '2026-03-10' THEN 'today' ELSE 'yesterday' END AS day, loghour AS hour, count(*) AS value
+FROM dau WHERE logdate IN ('2026-03-10', '2026-03-09') GROUP BY ALL"""
+REALTIME_HOUR_SQL = STARTUPS_SQL + """
+SELECT CASE WHEN logdate = '2026-03-10' THEN 'today' ELSE 'yesterday' END AS day, loghour AS hour,
+       CAST(count(*) AS DOUBLE) AS value
+FROM dau WHERE logdate IN ('2026-03-10', '2026-03-09') GROUP BY ALL"""
+HOURLY_COMPARISON_FILLED_SQL = STARTUPS_SQL + """
+SELECT lpad(CAST(h AS VARCHAR), 2, '0') AS hour,
+       CAST((SELECT count(*) FROM dau WHERE logdate = '2026-03-10' AND CAST(loghour AS INT) = h) AS DOUBLE) AS today,
+       CAST((SELECT count(*) FROM dau WHERE logdate = '2026-03-09' AND CAST(loghour AS INT) = h) AS DOUBLE) AS yesterday
+FROM range(24) t(h)"""
+ORDER_VS_YESTERDAY_SQL = ORDERS_SQL + """
+SELECT CASE WHEN create_date = '2026-03-10' THEN 'today' ELSE 'yesterday' END AS day, create_hour AS hour,
+       sum(total_amount) AS value
+FROM orders WHERE create_date IN ('2026-03-10', '2026-03-09') GROUP BY ALL"""
+DAILY_DASHBOARD_SQL = STARTUPS_SQL.replace("WITH req AS", "WITH " + ORDERS_SQL.strip()[5:] + ", req AS", 1) + """
+, a AS (SELECT logdate AS date, count(*) AS dau FROM dau GROUP BY 1),
+n AS (SELECT f AS date, count(*) AS new_mid FROM (SELECT mid, min(logdate) AS f FROM startups GROUP BY mid) GROUP BY 1),
+t AS (SELECT create_date AS date, sum(total_amount) AS order_amount FROM orders GROUP BY 1)
+SELECT date, coalesce(dau, 0) AS dau, coalesce(new_mid, 0) AS new_mid, order_amount
+FROM a FULL JOIN n USING (date) FULL JOIN t USING (date)"""
