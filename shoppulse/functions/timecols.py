@@ -91,7 +91,7 @@ def local_instant(text: str, tz: str = LOCAL_TZ) -> dt.datetime:
 def previous_day(day) -> Column:
     """The 'yyyy-MM-dd' text one calendar day before, null for an invalid date."""
     c = _col(day)
-    parsed = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    parsed = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
     return F.date_sub(parsed, 1).cast("string")
 
 
