@@ -154,3 +154,30 @@ def hourly_report_all_days(dates: DataFrame, dau_hourly: DataFrame, order_hourly
         "date", "metric", "hour", F.coalesce("v", F.lit(0.0)).alias("today"),
         F.coalesce("yv", F.lit(0.0)).alias("yesterday"),
     )
+
+
+def hourly_report_one_pass(values: DataFrame) -> DataFrame:
+    """date, metric, hour, today, yesterday from ``values`` (date, metric, hour, v) in one pass.
+
+    Every value row emits itself as 'today', itself one day later as
+    'yesterday', and the 48 cells (two metrics by 24 hours) of its own date;
+    one aggregation by (date, metric, hour) then keeps the dates that hold
+    data. At most 50 rows per value row, merged map-side, and the input is
+    read once.
+    """
+    cells = F.flatten(F.transform(
+        F.array(F.lit("dau"), F.lit("order")),
+        lambda m: F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.struct(
+            F.col("date").alias("date"), m.alias("metric"), F.lpad(h.cast("string"), 2, "0").alias("hour"),
+            F.lit(None).cast("double").alias("t"), F.lit(None).cast("double").alias("y"), F.lit(True).alias("own"))),
+    ))
+    own = F.struct(F.col("date").alias("date"), F.col("metric").alias("metric"), F.col("hour").alias("hour"),
+                   F.col("v").cast("double").alias("t"), F.lit(None).cast("double").alias("y"), F.lit(True).alias("own"))
+    shifted = F.struct(F.date_add(F.to_date("date"), 1).cast("string").alias("date"), F.col("metric").alias("metric"),
+                       F.col("hour").alias("hour"), F.lit(None).cast("double").alias("t"),
+                       F.col("v").cast("double").alias("y"), F.lit(False).alias("own"))
+    rows = values.select(F.inline(F.concat(F.array(own, shifted), cells)))
+    out = rows.groupBy("date", "metric", "hour").agg(
+        F.sum("t").alias("t"), F.sum("y").alias("y"), F.max("own").alias("own"))
+    return out.where("own").select(
+        "date", "metric", "hour", F.coalesce("t", F.lit(0.0)).alias("today"), F.coalesce("y", F.lit(0.0)).alias("yesterday"))

@@ -101,14 +101,14 @@ def daily_dashboard(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> DataF
 
 
 def hourly_report_all_days(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> DataFrame:
-    """date, metric, hour, today, yesterday for every report date."""
+    """date, metric, hour, today, yesterday for every report date, reading each input once."""
     keys = act.daily_first_ts(startups(spark, base, tz=tz), tz)
-    dau_hourly = keys.groupBy(F.col("logdate").alias("date"), F.col("loghour").alias("hour")).agg(
-        F.count(F.lit(1)).alias("value"))
+    dau_hourly = keys.groupBy(F.col("logdate").alias("date"), F.lit("dau").alias("metric"),
+                              F.col("loghour").alias("hour")).agg(F.count(F.lit(1)).cast("double").alias("v"))
     order_hourly = od.order_amount_by_hour(_orders(spark, base, tz)).select(
-        F.col("create_date").alias("date"), F.col("create_hour").alias("hour"), F.col("order_amount").alias("value"))
-    dates = keys.select(F.col("logdate").alias("date")).union(order_hourly.select("date")).distinct()
-    return rp.hourly_report_all_days(dates, dau_hourly, order_hourly)
+        F.col("create_date").alias("date"), F.lit("order").alias("metric"), F.col("create_hour").alias("hour"),
+        F.col("order_amount").cast("double").alias("v"))
+    return rp.hourly_report_one_pass(dau_hourly.unionByName(order_hourly))
 
 
 # Reference SQL (DuckDB, raw tables as views) for the example day 2026-03-10 and metric 'dau'.

@@ -94,3 +94,18 @@ def test_fill_hours_shape(spark):
     comp = spark.createDataFrame([("today", "08", 2.0), ("yesterday", "20", 1.0)], "day string, hour string, value double")
     rows = {r.hour: (r.today, r.yesterday) for r in rp.fill_hours(comp).collect()}
     assert len(rows) == 24 and rows["08"] == (2.0, 0.0) and rows["20"] == (0.0, 1.0)
+
+
+def test_all_days_report_one_pass_equals_joins(spark, odd_dir):
+    from shoppulse.operators import activity as act
+    from shoppulse.operators import orders as od
+    from shoppulse.plans.inputs import startups, table
+
+    keys = act.daily_first_ts(startups(spark, odd_dir))
+    dau = keys.groupBy(F.col("logdate").alias("date"), F.col("loghour").alias("hour")).agg(
+        F.count(F.lit(1)).alias("value"))
+    orders = od.order_amount_by_hour(od.latest_orders(table(spark, odd_dir, "order_changes"))).select(
+        F.col("create_date").alias("date"), F.col("create_hour").alias("hour"), F.col("order_amount").alias("value"))
+    dates = dau.select("date").union(orders.select("date")).distinct()
+    by_joins = {tuple(r) for r in rp.hourly_report_all_days(dates, dau, orders).collect()}
+    assert {tuple(r) for r in reports.hourly_report_all_days(spark, odd_dir).collect()} == by_joins
