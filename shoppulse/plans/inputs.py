@@ -52,8 +52,13 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     A large table arrives in many splits and is left alone; a small table in
     one unsplittable row group would otherwise parse on a single core.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) keep the scan as planned.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
