@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import decontaminate, exact_dedup, language_model, mixing, quality, secret_scan, token_totals
+from shoppulse.llm import decontaminate, exact_dedup, language_model, mixing, quality, repeated_passages, secret_scan, token_totals
 from shoppulse.settings import job_dir
 
 
@@ -88,3 +88,9 @@ def text_likelihood(spark: SparkSession, base: str) -> DataFrame:
     return language_model.score_texts(docs, counts).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(counts.tokens).cast("long").alias("train_tokens"),
         "base_score", "score", "bits_per_byte")
+
+
+def without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's text without passages that came earlier, in it or in a document before it."""
+    left = repeated_passages.remove_repeats(table(spark, base, "documents"), ["doc_id"])
+    return left.select("doc_id", "cleaned.removed_words", "cleaned.text")
