@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import decontaminate, exact_dedup, language_model, mixing, quality, repeated_passages, secret_scan, token_totals
+from shoppulse.llm import decontaminate, exact_dedup, language_model, mixing, quality, repeated_passages, secret_scan, similar_documents, token_totals
 from shoppulse.settings import job_dir
 
 
@@ -94,3 +94,8 @@ def without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Each document's text without passages that came earlier, in it or in a document before it."""
     left = repeated_passages.remove_repeats(table(spark, base, "documents"), ["doc_id"])
     return left.select("doc_id", "cleaned.removed_words", "cleaned.text")
+
+
+def similar_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents hang together by sharing three quarters of their five-word shingles."""
+    return similar_documents.similar_groups(table(spark, base, "documents"))
