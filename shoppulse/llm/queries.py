@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import decontaminate, exact_dedup, language_model, mixing, quality, repeated_passages, secret_scan, similar_documents, token_totals
+from shoppulse.llm import (
+    decontaminate,
+    exact_dedup,
+    language_model,
+    mixing,
+    page_text,
+    quality,
+    repeated_passages,
+    secret_scan,
+    similar_documents,
+    token_totals,
+)
 from shoppulse.settings import job_dir
 
 
@@ -99,3 +110,9 @@ def without_repeats(spark: SparkSession, base: str) -> DataFrame:
 def similar_groups(spark: SparkSession, base: str) -> DataFrame:
     """Which documents hang together by sharing three quarters of their five-word shingles."""
     return similar_documents.similar_groups(table(spark, base, "documents"))
+
+
+def article_text(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of each web page."""
+    text = page_text.extract(table(spark, base, "pages"), ["page_id", "url"])
+    return text.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
