@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,8 @@ from shoppulse.settings import job_dir, state_root
 
 SHINGLE_WORDS = 5
 SHARE = 75
-# A shingle in more documents than this is compared last; in one partition it shows from the second number on.
-COMMON, COMMON_HERE = 32, 4
+# A shingle in more documents than this is compared last; it is counted where a partition has the second number of it.
+COMMON, COMMON_HERE = 8, 3
 # Keys are remembered by so many leading bits: 16 MB at most, and a chance match only costs time.
 MARK_BITS = 27
 # A task compares so many documents of a group with so many others at once.
@@ -46,6 +46,16 @@ def needed(size: int) -> int:
     return -(-size * SHARE // 100)
 
 
+def rare_needed(one: Column, other: Column) -> Column:
+    """How many of their rarest shingles two sets of these sizes must share to be similar.
+
+    The sets share at least their joint need, and all of it that is not among
+    the rarest lies in the rest of the set whose rare part ends first.
+    """
+    together = F.ceil((one + other) * SHARE / (100 + SHARE))
+    return together - F.ceil(F.greatest(one, other) * SHARE / 100) + 1
+
+
 def marks(keys: DataFrame) -> np.ndarray:
     """The leading bits of all values of the one column ``keys``, as a bitmap made by Spark's bitmap aggregates."""
     # Spark's buckets of 32768 bits count from 1, and so do the values in them.
@@ -232,6 +242,20 @@ def components(links: DataFrame) -> DataFrame:
         groups = new.select("print", F.col("next").alias("group"))
 
 
+def asked(meetings: DataFrame, sizes: DataFrame, groups: DataFrame) -> DataFrame:
+    """print and group of the documents that share enough rare shingles with a group to be similar to a member.
+
+    ``meetings``: shingle, print, group; ``groups``: group and the low and high
+    size of its members. Of the sizes that could match, the ends need least.
+    """
+    low = F.greatest("low", F.ceil(F.col("size") * SHARE / 100))
+    high = F.least("high", F.floor(F.col("size") * 100 / SHARE))
+    need = F.least(rare_needed(F.col("size"), F.col("low")), rare_needed(F.col("size"), F.col("high")))
+    shares = meetings.groupBy("print", "group").agg(F.count(F.lit(1)).alias("shares"))
+    return (shares.join(sizes.select("print", "size"), "print").join(groups, "group")
+            .withColumns({"low": low, "high": high}).where("low <= high").where(F.col("shares") >= need).select("print", "group"))
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row of ``docs``: doc_id, n_shingles and component_id, the smallest id reachable by links.
 
@@ -248,26 +272,29 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     known = told.where("shingle is null").select("id", "print", "size")
     met = shared(told.where("shingle is not null").select("shingle", "print")).checkpoint()
 
-    leader = met.groupBy("shingle").agg(F.min("print").alias("group"), F.max("print").alias("last")).where("group != last")
-    asks = met.join(leader.select("shingle", "group"), "shingle").where("print != group").select("print", "group").distinct()
-    asks = asks.checkpoint()
-    several = met.join(leader.select("shingle"), "shingle").select("print").distinct()
-    ids = known.groupBy("print").agg(F.min("id").alias("id")).join(several, "print").select("id")
-    sets = sets_of(rows, ids, job_dir(spark, "shingle-sets"))
-    heads = asks.select("group").distinct().select(F.col("group").alias("print"), "group")
-    links = open_groups(asks, heads, sets).checkpoint()
+    sizes = known.groupBy("print").agg(F.min("id").alias("id"), F.min("size").alias("size")).checkpoint()
+
+    def opened(asks: DataFrame, members: DataFrame) -> DataFrame:
+        prints = asks.select("print").union(members.select("print")).distinct()
+        sets = sets_of(rows, sizes.join(prints, "print", "left_semi").select("id"), job_dir(spark, "shingle-sets"))
+        return open_groups(asks, members, sets).checkpoint()
+
+    # Every shingle's first document leads; those that share enough with it ask to join.
+    leader = met.groupBy("shingle").agg(F.min("print").alias("group"))
+    asks = asked(met.join(leader, "shingle").where("print != group"), sizes, sizes.select(
+        F.col("print").alias("group"), F.col("size").alias("low"), F.col("size").alias("high"))).checkpoint()
+    links = opened(asks, asks.select(F.col("group").alias("print"), "group").distinct())
     groups = components(links)
 
     # Shingles that still lie in several groups: documents of the later group ask the earlier ones.
-    placed = met.join(groups, "print", "left").select("shingle", "print", F.coalesce("group", "print").alias("group"))
-    present = placed.select("shingle", "group").distinct()
-    split_ = present.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    others = present.join(split_, "shingle").withColumnRenamed("group", "other")
-    asks = placed.join(others, "shingle").where(F.col("other") < F.col("group")).select("print", F.col("other").alias("group"))
-    asks = asks.distinct().checkpoint()
-    members = placed.select("print", "group").distinct().join(asks.select("group").distinct(), "group")
-    more = open_groups(asks, members, sets)
-    groups = components(links.union(more).checkpoint())
+    placed = met.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print")).checkpoint()
+    present = placed.select("shingle", F.col("group").alias("other")).distinct()
+    across = placed.join(present, "shingle").where("other < group").select("shingle", "print", F.col("other").alias("group"))
+    members = placed.select("print", "group").distinct()
+    spans = members.join(sizes, "print").groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    asks = asked(across, sizes, spans).checkpoint()
+    more = opened(asks, members.join(asks.select("group").distinct(), "group", "left_semi"))
+    groups = components(links.union(more))
 
     whole = known.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
     first = whole.where("size > 0").groupBy("group").agg(F.min("id").alias("component_id"))
