@@ -25,7 +25,7 @@ from shoppulse.llm.words import BLANK, LOWER, Places, Words, places, split
 from shoppulse.settings import state_root
 
 DEPTH = 5
-LEAST = 1 << 19
+LEAST = 1 << 18
 # So many of the most frequent words are looked up in each task; the rest are joined.
 COMMON_WORDS = 1 << 19
 # A task hands its counts on when it holds so many.
@@ -162,9 +162,16 @@ def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
 
 
-def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log of the Krichevsky-Trofimov block probability."""
-    return looked_up(zeros, _HALF, 0.5) + looked_up(ones, _HALF, 0.5) - looked_up(zeros + ones, _WHOLE, 1.0) - np.log(np.pi)
+def estimate(counts: np.ndarray, part: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+    """For each decision the log of the Krichevsky-Trofimov block probability and the estimate of a 1 to come."""
+    logs = np.zeros((len(counts), counts.shape[1] - 1))
+    guess = np.zeros(logs.shape, np.float32)
+    for i in range(0, len(counts), part):
+        zeros, ones = decisions(counts[i : i + part])
+        logs[i : i + part] = (looked_up(zeros, _HALF, 0.5) + looked_up(ones, _HALF, 0.5)
+                              - looked_up(zeros + ones, _WHOLE, 1.0) - np.log(np.pi))
+        guess[i : i + part] = (ones + 0.5) / (zeros + ones + 1)
+    return logs, guess
 
 
 def build(found: pd.DataFrame) -> Tree:
@@ -189,21 +196,19 @@ def build(found: pd.DataFrame) -> Tree:
     for d in range(DEPTH, -1, -1):
         counts = np.zeros((len(names[d]), width), np.int64)
         counts[np.searchsorted(names[d], rows[d]["context"]), code[rows[d]["byte"]]] = rows[d]["n"]
-        zeros, ones = decisions(counts)
-        own = estimate(zeros, ones)
-        guess[d] = ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
+        own, guess[d] = estimate(counts)
         if d == DEPTH:
-            trust[d], weighted, rest_guess[d] = np.ones_like(guess[d]), own, guess[d]
+            trust[d], rest_guess[d] = np.ones((1, 1), np.float32), guess[d]
         else:
-            left, kids = counts.copy(), np.zeros_like(own)
+            left = counts.copy()
             np.subtract.at(left, above[d + 1], covered)
+            kids, rest_guess[d] = estimate(left)
             np.add.at(kids, above[d + 1], below)
-            zeros, ones = decisions(left)
-            kids += estimate(zeros, ones)
-            rest_guess[d] = ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
-            weighted = np.logaddexp(own, kids) - np.log(2)
-            trust[d] = np.exp(own - np.log(2) - weighted).astype(np.float32)
-        below, covered = weighted, counts
+            kids = np.logaddexp(own, kids) - np.log(2)
+            trust[d] = np.exp(own - np.log(2) - kids).astype(np.float32)
+            own = kids
+        below, covered = own, counts
+    del below, covered, own
 
     bits = np.zeros((first[-1], symbols), np.float32)
     levels = width.bit_length() - 1
@@ -220,7 +225,7 @@ def build(found: pd.DataFrame) -> Tree:
             up = np.arange(symbols) >> (levels - level - 1) & 1
             bits[part] -= np.log2(np.where(up, one[:, node], 1 - one[:, node]))
     bits[:, -1] += np.log2(max(256 - len(seen), 1))
-    return Tree(code, child * symbols, bits)
+    return Tree(code, (child * symbols).astype(np.int32), bits)
 
 
 def code_length(data: np.ndarray, offsets: np.ndarray, words: Words, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
@@ -278,7 +283,9 @@ def score_texts(docs: DataFrame, counts: Counts, doc_id: str = "doc_id", text: s
 
     def function():
         tree, common, times, end = sent.value
-        return partial(measure, tree=Tree(*tree), common=places(common), times=times, end=end)
+        tree = Tree(*tree)
+        tree = tree._replace(child=tree.child.astype(np.int64))
+        return partial(measure, tree=tree, common=places(common), times=times, end=end)
 
     kind = "struct<n_tokens: long, n_known: long, logs: double, bits: double, bytes: long, rare: array<long>>"
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("print"))
