@@ -284,7 +284,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     asks = asked(met.join(leader, "shingle").where("print != group"), sizes, sizes.select(
         F.col("print").alias("group"), F.col("size").alias("low"), F.col("size").alias("high"))).checkpoint()
     links = opened(asks, asks.select(F.col("group").alias("print"), "group").distinct())
-    groups = components(links)
+    # A leader that found another one takes its own followers along.
+    led = links.groupBy(F.col("a").alias("print")).agg(F.min("b").alias("group"))
+    higher = led.select(F.col("print").alias("group"), F.col("group").alias("next"))
+    groups = led.join(higher, "group", "left").select("print", F.coalesce("next", "group").alias("group"))
 
     # Shingles that still lie in several groups: documents of the later group ask the earlier ones.
     placed = met.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print")).checkpoint()
