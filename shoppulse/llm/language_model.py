@@ -119,7 +119,7 @@ def count(docs: DataFrame, text: str = "text") -> Counts:
     return Counts(rows, (words.n if words else 0) + ends, (words["keys"] if words else 0) + (ends > 0))
 
 
-def contexts(counts: Counts) -> pd.DataFrame:
+def contexts(counts: Counts) -> DataFrame:
     """How often each byte followed each context above the least share: depth, context, byte and n."""
     grams = counts.rows.where("kind = 0")
     total = grams.agg(F.sum("n")).first()[0] or 0
@@ -129,7 +129,7 @@ def contexts(counts: Counts) -> pd.DataFrame:
         F.sum("n").alias("n"))
     followed = by_byte.groupBy("depth", F.shiftright("key", 8).alias("context")).agg(
         F.sum("n").alias("total"), F.collect_list(F.struct(F.col("key").bitwiseAND(255).alias("byte"), "n")).alias("next"))
-    return followed.where(F.col("total") * LEAST >= total).select("depth", "context", F.inline("next")).toPandas()
+    return followed.where(F.col("total") * LEAST >= total).select("depth", "context", F.inline("next"))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -228,6 +228,19 @@ def build(found: pd.DataFrame) -> Tree:
     return Tree(code, (child * symbols).astype(np.int32), bits)
 
 
+def grown(found: DataFrame) -> Tree:
+    """The tree, built in one task: the least share bounds what it reads, and the driver only passes the result on."""
+
+    def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree = build(pd.concat([pd.DataFrame({c: np.zeros(0, np.int64) for c in ("depth", "context", "byte", "n")}), *frames]))
+        yield pd.DataFrame({"name": tree._fields, "data": [a.tobytes() for a in tree], "kind": [a.dtype.str for a in tree],
+                            "width": [a.shape[-1] for a in tree]})
+
+    rows = found.repartition(1).mapInPandas(work, "name string, data binary, kind string, width long").collect()
+    parts = {r["name"]: np.frombuffer(r["data"], r["kind"]).reshape(-1, r["width"]) for r in rows}
+    return Tree(parts["code"][0], parts["child"], parts["bits"])
+
+
 def code_length(data: np.ndarray, offsets: np.ndarray, words: Words, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
     """Bits and bytes of each text as coded, each byte in the longest context that the tree has."""
     out, starts = stream(data, offsets, words)
@@ -279,7 +292,7 @@ def score_texts(docs: DataFrame, counts: Counts, doc_id: str = "doc_id", text: s
     spark = docs.sparkSession
     common, times, least = common_words(counts)
     ends = counts.rows.where((F.col("kind") == 0) & (F.col("key").bitwiseAND(255) == END)).agg(F.sum("n")).first()[0] or 0
-    sent = spark.sparkContext.broadcast((tuple(build(contexts(counts))), common, times, float(np.log10(ends + 1))))
+    sent = spark.sparkContext.broadcast((tuple(grown(contexts(counts))), common, times, float(np.log10(ends + 1))))
 
     def function():
         tree, common, times, end = sent.value
