@@ -30,13 +30,7 @@ def posts(spark: SparkSession, base: str, day: str | None = None, days: int = 1,
     Parquet reader as pushed filters and prune partitions of a table laid out
     by time.
     """
-    df = spread(spark, read_table(spark, base, "app_posts"))
-    if day is not None:
-        d = parse_day(day)
-        if d is None:
-            return df.where(F.lit(False))
-        start, end = day_bounds_utc(d, tz, days)
-        df = df.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
+    df = within_days(read_table(spark, base, "app_posts"), "received_at", day, days, tz)
     if until is not None:
         d = parse_day(until)
         if d is None:
@@ -46,21 +40,15 @@ def posts(spark: SparkSession, base: str, day: str | None = None, days: int = 1,
     return df
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    A large table arrives in many splits and is left alone; a small table in
-    one unsplittable row group would otherwise parse on a single core.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view (Spark Connect) keep the scan as planned.
+def within_days(df: DataFrame, column: str, day: str | None, days: int = 1, tz: str = LOCAL_TZ) -> DataFrame:
+    """Rows whose instant ``column`` lies in the local days [day, day+days); all without a day, none for an invalid one."""
+    if day is None:
         return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
+    d = parse_day(day)
+    if d is None:
+        return df.where(F.lit(False))
+    start, end = day_bounds_utc(d, tz, days)
+    return df.where((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end)))
 
 
 def startups(spark: SparkSession, base: str, day: str | None = None, days: int = 1, until: str | None = None,

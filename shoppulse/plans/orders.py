@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators import orders as od
-from shoppulse.plans.inputs import EXAMPLE_DAY, table
+from shoppulse.plans.inputs import EXAMPLE_DAY, table, within_days
 from shoppulse.schemas import MEMBER_COLUMNS, ORDER_COLUMNS
 from shoppulse.settings import LOCAL_TZ
 from shoppulse.sources import sinks
@@ -21,6 +21,15 @@ def order_table(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> DataFrame
     return od.order_table(table(spark, base, "order_changes"), tz)
 
 
+def orders_created(spark: SparkSession, base: str, day: str, days: int = 1, tz: str = LOCAL_TZ) -> DataFrame:
+    """Latest versions of the orders created in the local days [day, day+days).
+
+    All versions of an order carry the same create_time, so the range can
+    be applied to the change rows and reaches the scan.
+    """
+    return od.latest_orders(within_days(table(spark, base, "order_changes"), "create_time", day, days, tz), tz)
+
+
 def ingest_orders(spark: SparkSession, base: str, out: str | None = None, tz: str = LOCAL_TZ) -> DataFrame:
     """Upsert the latest version of every order into the order table (partitioned by create_date)."""
     out = out or sinks.table_dir(spark, f"orders-{_stamp()}")
@@ -77,12 +86,12 @@ def sync_members(spark: SparkSession, base: str, out: str | None = None) -> Data
 
 def order_amount_total(spark: SparkSession, base: str, day: str = EXAMPLE_DAY, tz: str = LOCAL_TZ) -> DataFrame:
     """order_amount of orders created on ``day``."""
-    return od.order_amount_total(od.latest_orders(table(spark, base, "order_changes"), tz), day)
+    return od.order_amount_total(orders_created(spark, base, day, tz=tz), day)
 
 
 def order_amount_hourly(spark: SparkSession, base: str, day: str = EXAMPLE_DAY, tz: str = LOCAL_TZ) -> DataFrame:
     """create_hour, order_amount for ``day``."""
-    return od.order_amount_hourly(od.latest_orders(table(spark, base, "order_changes"), tz), day)
+    return od.order_amount_hourly(orders_created(spark, base, day, tz=tz), day)
 
 
 # Reference SQL (DuckDB, raw tables as views) for the example day 2026-03-10 at UTC+8.

@@ -9,7 +9,7 @@ from shoppulse.operators import activity as act
 from shoppulse.operators import orders as od
 from shoppulse.operators import reports as rp
 from shoppulse.plans.inputs import EXAMPLE_DAY, STARTUPS_SQL, startups, table
-from shoppulse.plans.orders import ORDERS_SQL
+from shoppulse.plans.orders import ORDERS_SQL, orders_created
 from shoppulse.settings import LOCAL_TZ
 
 
@@ -26,7 +26,7 @@ def realtime_total(spark: SparkSession, base: str, day: str = EXAMPLE_DAY, tz: s
     """id, name, value: daily-active devices, new devices and order amount of ``day``."""
     dau = act.dau_total(act.daily_first_ts(startups(spark, base, day=day, tz=tz), tz), day)
     new = act.new_devices(startups(spark, base, until=day, tz=tz), day)
-    amount = od.order_amount_total(_orders(spark, base, tz), day)
+    amount = od.order_amount_total(orders_created(spark, base, day, tz=tz), day)
     return rp.realtime_total(dau, new, amount)
 
 
@@ -46,7 +46,7 @@ def dau_vs_yesterday(spark: SparkSession, base: str, day: str = EXAMPLE_DAY, tz:
 
 def order_vs_yesterday(spark: SparkSession, base: str, day: str = EXAMPLE_DAY, tz: str = LOCAL_TZ) -> DataFrame:
     """day, hour, value: order amount by hour for ``day`` and the day before."""
-    hourly = od.order_amount_by_hour(_orders(spark, base, tz))
+    hourly = od.order_amount_by_hour(orders_created(spark, base, _previous(day) or day, 2, tz))
     return rp.label_days(hourly, "create_date", "create_hour", "order_amount", day)
 
 
