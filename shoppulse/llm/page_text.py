@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.llm.batches import annotate
+from shoppulse.settings import job_dir
 
 # So many pages of each host, chosen by a hash of their id, are aligned.
 SAMPLE_PAGES = 8
@@ -197,20 +198,30 @@ def extract(pages: DataFrame, carry: list[str], page_id: str = "page_id", url: s
     Null and empty pages give an empty text. Pages without a host, or the only
     ones of theirs, are read by their own structure. Repeated rows are read
     each time; the wrapper counts a repeated page once.
+
+    The chosen ids and the wrappers are stored first. Spark then knows their
+    size and sends small ones to the pages, which so stay where they are; it
+    joins large ones by a shuffle.
     """
+    store = job_dir(pages.sparkSession, "wrappers")
+
+    def stored(rows: DataFrame, part: str) -> DataFrame:
+        rows.write.parquet(f"{store}/{part}")
+        return pages.sparkSession.read.schema(rows.schema).parquet(f"{store}/{part}")
+
     host = F.coalesce(F.regexp_extract(F.lower(F.col(url)), r"^[a-z][a-z0-9+.-]*://([^/?#]+)", 1), F.lit(""))
     rows = pages.select(F.col(page_id).alias("id"), host.alias("host"), F.col(html).alias("html"),
                         *[F.col(c).alias(f"kept_{c}") for c in carry])
     order = F.xxhash64(F.lit(17), "id")
     chosen = rows.where("host != '' and html is not null").groupBy("host", F.pmod(order, F.lit(SAMPLE_PAGES)).alias("slot")).agg(
         F.min(F.struct(order.alias("order"), F.col("id"))).alias("first")).select(F.col("first.id").alias("id"))
-    sample = rows.select("id", "host", "html").join(chosen, "id", "left_semi")
+    sample = rows.select("id", "host", "html").join(stored(chosen, "chosen"), "id", "left_semi")
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         once = group.drop_duplicates("html").sort_values("id")
         return pd.DataFrame({"host": [once["host"].iloc[0]], "wrapper": [wrapper(list(once["html"]))]})
 
-    wrappers = sample.groupBy("host").applyInPandas(learn, "host string, wrapper string")
+    wrappers = stored(sample.groupBy("host").applyInPandas(learn, "host string, wrapper string"), "wrappers")
     both = F.concat(F.coalesce("wrapper", F.lit("")), F.lit("\n"), F.coalesce("html", F.lit("")))
 
     def read(texts: pa.Array) -> list[str]:
