@@ -13,15 +13,17 @@ def _col(c) -> Column:
 
 
 def parse_log(text) -> Column:
-    """The log as a VARIANT, or null when the text is not one JSON value.
+    """The log as a VARIANT, or null when the text is not exactly one JSON value.
 
-    The parser stops after the first value, so text that does not end where
-    an object, array or scalar ends is rejected as well.
+    The parser stops after the first value it finds. So the text is read as
+    the first of two array items, the second being the text's own hash:
+    anything left over behind the log shows in the second or in their number.
     """
-    t = _col(text)
-    trimmed = F.regexp_replace(t, r"^\s+|\s+$", "")
-    well_ended = trimmed.rlike(r"[}\]\"0-9el]$")
-    return F.when(well_ended, F.try_parse_json(t))
+    end = F.xxhash64(_col(text)).cast("string")
+    items = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"'), end, F.lit('"]'))), "$", "array<variant>")
+    ended = F.try_variant_get(F.get(items, F.lit(1)), "$", "string") == end
+    return F.when((F.size(items) == 2) & ended, F.get(items, F.lit(0)))
 
 
 def is_object_text(text) -> Column:
@@ -44,6 +46,13 @@ def json_text(v, name: str) -> Column:
     return F.try_variant_get(_col(v), f"$.{name}", "string")
 
 
+def written_text(text, v, name: str) -> Column:
+    """A field as text like ``json_text``, but fractions and very long numbers as they are written in the log ``text``."""
+    kind = json_type(v, name)
+    return F.when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), F.get_json_object(_col(text), f"$.{name}")).otherwise(
+        json_text(v, name))
+
+
 def json_int(v, name: str) -> Column:
     """A field as INT when it is a JSON integer in range; null otherwise (also for quoted numbers)."""
     return F.when(json_type(v, name).isin(_INTEGRAL), F.try_variant_get(_col(v), f"$.{name}", "int"))

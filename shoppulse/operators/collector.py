@@ -39,6 +39,12 @@ def decode_requests(posts: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     return computed_once(checked, log=F.when(F.col("decode_reason").isNull(), F.try_url_decode("raw")))
 
 
+def parse_requests(posts: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """The decoded requests with ``v``, the log as VARIANT. Of a repeated field the last value counts."""
+    posts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return computed_once(decode_requests(posts, tz), v=parse_log("log"))
+
+
 def classify_logs(posts: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Decode, parse and route every delivered row (replays included).
 
@@ -46,7 +52,7 @@ def classify_logs(posts: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     ``topic`` ('startup' for type exactly 'startup', else 'event'; null for
     rejects) and ``archived`` (the log is a JSON object, typed or not).
     """
-    decoded = computed_once(decode_requests(posts, tz), v=parse_log("log"))
+    decoded = parse_requests(posts, tz)
     reason = F.coalesce(F.col("decode_reason"), log_problem("log", "v"))
     classified = computed_once(decoded, reject_reason=reason)
     return classified.withColumn(

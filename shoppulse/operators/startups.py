@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.columns import computed_once
 from shoppulse.functions.forms import may_contain
-from shoppulse.functions.logjson import json_int, json_text, json_type, parse_log
-from shoppulse.operators.collector import STARTUP, decode_requests
+from shoppulse.functions.logjson import json_int, json_text, json_type, written_text
+from shoppulse.operators.collector import STARTUP, parse_requests
 from shoppulse.settings import LOCAL_TZ
 
 STARTUP_FIELDS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs", "logdate", "loghour", "ts"]
@@ -17,8 +17,7 @@ EVENT_FIELDS = ["type", "mid", "uid", "os", "appid", "area", "evid", "pgid", "np
 
 
 def _typed(posts: DataFrame, tz: str) -> DataFrame:
-    decoded = computed_once(decode_requests(posts, tz), v=parse_log("log"))
-    return computed_once(decoded, log_type=F.when(json_type("v", "type") == "STRING", json_text("v", "type")))
+    return computed_once(parse_requests(posts, tz), log_type=F.when(json_type("v", "type") == "STRING", json_text("v", "type")))
 
 
 def startups(posts: DataFrame, tz: str = LOCAL_TZ, keep=("request_id", "delivered_at")) -> DataFrame:
@@ -33,9 +32,9 @@ def startups(posts: DataFrame, tz: str = LOCAL_TZ, keep=("request_id", "delivere
     good_mid = (json_type("v", "mid") == "STRING") & (json_text("v", "mid") != "")
     return typed.where(good_mid).select(
         *keep,
-        *[json_text("v", c).alias(c) for c in ("mid", "uid", "appid", "area", "os", "ch")],
+        *[written_text("log", "v", c).alias(c) for c in ("mid", "uid", "appid", "area", "os", "ch")],
         F.lit(STARTUP).alias("type"),
-        json_text("v", "vs").alias("vs"),
+        written_text("log", "v", "vs").alias("vs"),
         "logdate", "loghour", "ts",
     )
 
@@ -55,7 +54,7 @@ def events(posts: DataFrame, tz: str = LOCAL_TZ, keep=("request_id",)) -> DataFr
     return typed.select(
         *keep,
         F.col("log_type").alias("type"),
-        *[json_text("v", c).alias(c) for c in ("mid", "uid", "os", "appid", "area", "evid")],
+        *[written_text("log", "v", c).alias(c) for c in ("mid", "uid", "os", "appid", "area", "evid")],
         *[json_int("v", c).alias(c) for c in ("pgid", "npgid", "itemid")],
         "logdate", "loghour", "ts",
     )

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from urllib.parse import quote
 
 from pyspark.sql import functions as F
 
 from shoppulse.functions.timecols import local_date, local_hour, previous_day
 from shoppulse.operators import collector as col
 from shoppulse.operators import reports as rp
+from shoppulse.operators.startups import startups
 from shoppulse.plans import reports
 from shoppulse.schemas import APP_POSTS
 
@@ -48,6 +50,18 @@ def test_decoding_and_reasons(spark):
                                                             True, False]
 
 
+def test_only_whole_json_objects_pass(spark):
+    good = '{"type":"startup","mid":"a","uid":%s}'
+    logs = [good % "1" + "}", good % "1" + '{"b":1}', good % "1" + " null", good % "1" + "]", good % "1" + ',"#end"] [',
+            good % "1" + ',"#end"', "null", "  " + good % "10.0" + " ", good % ("1234567890" * 4 + "1234"), good % "7",
+            '{"type":"event","type":"startup","mid":"b"}']
+    posts = _posts(spark, ["logString=" + quote(x, safe="") for x in logs])
+    got = {r.request_id: r.reject_reason for r in col.collect_rows(col.classify_logs(posts)).collect()}
+    assert [got[i] for i in range(len(logs))] == ["bad_json"] * 6 + ["not_object"] + [None] * 4
+    bound = {r.request_id: (r.mid, r.uid) for r in startups(posts).collect()}
+    assert bound == {7: ("a", "10.0"), 8: ("a", "1234567890" * 4 + "1234"), 9: ("a", "7"), 10: ("b", None)}
+
+
 def test_local_time_columns(spark):
     df = spark.createDataFrame([(T0,)], "t timestamp")
     r = df.select(local_date("t").alias("d"), local_hour("t").alias("h"), local_hour("t", "UTC").alias("u")).first()
@@ -99,9 +113,10 @@ def test_fill_hours_shape(spark):
 def test_all_days_report_one_pass_equals_joins(spark, odd_dir):
     from shoppulse.operators import activity as act
     from shoppulse.operators import orders as od
-    from shoppulse.plans.inputs import startups, table
+    from shoppulse.plans.inputs import startups as daily_startups
+    from shoppulse.plans.inputs import table
 
-    keys = act.daily_first_ts(startups(spark, odd_dir))
+    keys = act.daily_first_ts(daily_startups(spark, odd_dir))
     dau = keys.groupBy(F.col("logdate").alias("date"), F.col("loghour").alias("hour")).agg(
         F.count(F.lit(1)).alias("value"))
     orders = od.order_amount_by_hour(od.latest_orders(table(spark, odd_dir, "order_changes"))).select(
