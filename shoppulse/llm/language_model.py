@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.batches import annotate, raw, slices
@@ -228,16 +228,19 @@ def build(found: pd.DataFrame) -> Tree:
     return Tree(code, (child * symbols).astype(np.int32), bits)
 
 
-def grown(found: DataFrame) -> Tree:
-    """The tree, built in one task: the least share bounds what it reads, and the driver only passes the result on."""
+def grown(found: DataFrame) -> list[Row]:
+    """The tree, packed, built in one task: the least share bounds what it reads, and the driver only passes the result on."""
 
     def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree = build(pd.concat([pd.DataFrame({c: np.zeros(0, np.int64) for c in ("depth", "context", "byte", "n")}), *frames]))
-        yield pd.DataFrame({"name": tree._fields, "data": [a.tobytes() for a in tree], "kind": [a.dtype.str for a in tree],
-                            "width": [a.shape[-1] for a in tree]})
+        yield pd.DataFrame({"name": tree._fields, "data": [pa.compress(a.tobytes(), "zstd", asbytes=True) for a in tree],
+                            "size": [a.nbytes for a in tree], "kind": [a.dtype.str for a in tree], "width": [a.shape[-1] for a in tree]})
 
-    rows = found.repartition(1).mapInPandas(work, "name string, data binary, kind string, width long").collect()
-    parts = {r["name"]: np.frombuffer(r["data"], r["kind"]).reshape(-1, r["width"]) for r in rows}
+    return found.repartition(1).mapInPandas(work, "name string, data binary, size long, kind string, width long").collect()
+
+
+def unpacked(rows: list[Row]) -> Tree:
+    parts = {r["name"]: np.frombuffer(pa.decompress(r["data"], r["size"], "zstd"), r["kind"]).reshape(-1, r["width"]) for r in rows}
     return Tree(parts["code"][0], parts["child"], parts["bits"])
 
 
@@ -260,10 +263,10 @@ def common_words(counts: Counts) -> tuple[np.ndarray, np.ndarray, int]:
     steps = words.groupBy("n").count().select(
         "n", F.sum("count").over(Window.orderBy(F.desc("n"))).alias("words")).where(F.col("words") <= COMMON_WORDS)
     least = steps.agg(F.min("n")).first()[0] or 1 << 62
-    table = words.where(F.col("n") >= least).select("key", "n").toPandas()
-    keys = table["key"].to_numpy(np.int64).view(np.uint64)
+    table = words.where(F.col("n") >= least).select("key", "n").toArrow()
+    keys = table["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], table["n"].to_numpy(np.int64)[order], least
+    return keys[order], table["n"].to_numpy()[order], least
 
 
 def measure(texts: pa.Array, tree: Tree, common: Places, times: np.ndarray, end: float) -> list[dict]:
@@ -292,13 +295,11 @@ def score_texts(docs: DataFrame, counts: Counts, doc_id: str = "doc_id", text: s
     spark = docs.sparkSession
     common, times, least = common_words(counts)
     ends = counts.rows.where((F.col("kind") == 0) & (F.col("key").bitwiseAND(255) == END)).agg(F.sum("n")).first()[0] or 0
-    sent = spark.sparkContext.broadcast((tuple(grown(contexts(counts))), common, times, float(np.log10(ends + 1))))
+    sent = spark.sparkContext.broadcast((grown(contexts(counts)), common, times, float(np.log10(ends + 1))))
 
     def function():
         tree, common, times, end = sent.value
-        tree = Tree(*tree)
-        tree = tree._replace(child=tree.child.astype(np.int64))
-        return partial(measure, tree=tree, common=places(common), times=times, end=end)
+        return partial(measure, tree=unpacked(tree), common=places(common), times=times, end=end)
 
     kind = "struct<n_tokens: long, n_known: long, logs: double, bits: double, bytes: long, rare: array<long>>"
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("print"))
