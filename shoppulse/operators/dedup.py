@@ -46,28 +46,12 @@ def drop_seen(startups: DataFrame, seen: DataFrame) -> DataFrame:
     return startups.join(seen, ["logdate", "mid"], "left_anti")
 
 
-def dau_increment(startups: DataFrame, c1: dt.datetime, c2: dt.datetime) -> DataFrame:
-    """New daily-active rows from startups delivered in [c1, c2) for keys not seen before c1.
-
-    The new rows are reduced to one per key first, so the anti join sees one
-    row per key instead of every launch.
-    """
-    fresh = first_launch(delivered_between(startups, c1, c2))
-    return fresh.join(seen_keys(startups, c1), ["logdate", "mid"], "left_anti")
-
-
-def merge_first_launch(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Merge two daily-active sets by (logdate, mid): smaller ts, then request_id, wins.
+def merge_first_launch(both: DataFrame) -> DataFrame:
+    """Merge daily-active rows by (logdate, mid): smaller ts, then request_id, wins.
 
     Associative, commutative and idempotent, so merges may repeat or arrive
     in any order.
     """
-    cols = DAU_COLUMNS + ["request_id"]
-    both = stored.select(*cols).unionByName(new_rows.select(*cols))
-    return _merge(both)
-
-
-def _merge(both: DataFrame) -> DataFrame:
     carried = [c for c in DAU_COLUMNS if c not in ("logdate", "mid", "ts")]
     w = F.min(F.struct("ts", "request_id", *carried)).alias("w")
     out = both.groupBy("logdate", "mid").agg(w)

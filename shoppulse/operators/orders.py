@@ -50,20 +50,11 @@ def stored_members(member_changes: DataFrame) -> DataFrame:
     return latest_members(member_changes).select(*MEMBER_COLUMNS, "captured_at")
 
 
-def order_table(order_changes: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
-    """The order table in its published columns."""
-    return latest_orders(order_changes, tz).select(*ORDER_COLUMNS)
-
-
 def latest_members(member_changes: DataFrame) -> DataFrame:
     """The member table: latest version per user_id, values as stored."""
     return latest_version(member_changes, "user_id", _MEMBER_CARRIED)
 
 
-def member_table(member_changes: DataFrame) -> DataFrame:
-    return latest_members(member_changes).select(*MEMBER_COLUMNS)
-
-
 def unique_lines(line_changes: DataFrame) -> DataFrame:
     """One row per detail_id; copies of a line are identical, so any one is kept."""
     return line_changes.dropDuplicates(["detail_id"])

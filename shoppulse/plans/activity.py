@@ -98,8 +98,8 @@ def upsert_dau(spark: SparkSession, base: str, out: str | None = None, cut_at: s
                tz: str = LOCAL_TZ) -> DataFrame:
     """Two merges into the daily-active table: startups delivered before the cut, then the rest.
 
-    Each merge rewrites only the days its rows touch; merging twice changes
-    nothing. Returns the final table.
+    A merge adds rows and rewrites none; merging twice changes nothing.
+    Returns the final table.
     """
     out = out or sinks.table_dir(spark, f"dau-upsert-{dt.datetime.now():%Y%m%d%H%M%S%f}")
     c = cut(cut_at, tz)
@@ -107,8 +107,8 @@ def upsert_dau(spark: SparkSession, base: str, out: str | None = None, cut_at: s
     first = act.first_launch(s.where(F.col("delivered_at") < F.lit(c)))
     second = act.first_launch(s.where(F.col("delivered_at") >= F.lit(c)))
     for rows in (first, second):
-        sinks.merge_by_key(spark, out, DAU_STORED, rows, "logdate", dedup._merge)
-    return sinks.read_partitioned(spark, out, DAU_STORED).select(*DAU_COLUMNS)
+        sinks.add_rows(rows.select(*DAU_STORED.fieldNames()), out, "logdate")
+    return dedup.merge_first_launch(sinks.read_partitioned(spark, out, DAU_STORED)).select(*DAU_COLUMNS)
 
 
 def seen_devices(spark: SparkSession, base: str, day: str = EXAMPLE_DAY, cut_at: str = EXAMPLE_SEEN_CUT,
@@ -130,19 +130,20 @@ def dau_increment(spark: SparkSession, base: str, out: str | None = None, cuts:
                   tz: str = LOCAL_TZ) -> DataFrame:
     """One incremental dedup run over deliveries in [c1, c2).
 
-    Seen sets are the stored (logdate, mid) keys of deliveries before c1; the
-    new keys are appended to the daily-active table, which is also the seen
-    set of the next run. Returns the new rows.
+    Seen sets are the (logdate, mid) keys stored in the daily-active table;
+    the new keys are appended to it. An absent table is first filled with the
+    deliveries before c1. Returns the new rows.
     """
     out = out or sinks.table_dir(spark, f"dau-increment-{dt.datetime.now():%Y%m%d%H%M%S%f}")
     c1, c2 = cut(cuts[0], tz), cut(cuts[1], tz)
     s = startups(spark, base, tz=tz)
-    stored = act.first_launch(s.where(F.col("delivered_at") < F.lit(c1)))
-    sinks.overwrite_partitions(stored.select(*DAU_STORED.fieldNames()), out, ["logdate"])
+    if not sinks.exists(spark, out):
+        stored = act.first_launch(s.where(F.col("delivered_at") < F.lit(c1)))
+        sinks.add_rows(stored.select(*DAU_STORED.fieldNames()), out, "logdate")
     table = sinks.read_partitioned(spark, out, DAU_STORED)
     fresh = act.first_launch(dedup.delivered_between(s, c1, c2))
     new_rows = sinks.cut_lineage(fresh.join(table.select("logdate", "mid"), ["logdate", "mid"], "left_anti"))
-    new_rows.select(*DAU_STORED.fieldNames()).write.mode("append").partitionBy("logdate").parquet(out)
+    sinks.add_rows(new_rows.select(*DAU_STORED.fieldNames()), out, "logdate")
     return new_rows.select(*DAU_COLUMNS)
 
 

@@ -8,19 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators import orders as od
 from shoppulse.plans.inputs import EXAMPLE_DAY, table, within_days
-from shoppulse.schemas import MEMBER_COLUMNS, ORDER_COLUMNS
+from shoppulse.schemas import MEMBER_COLUMNS, MEMBER_STORED, ORDER_COLUMNS
 from shoppulse.settings import LOCAL_TZ
 from shoppulse.sources import sinks
+from shoppulse.streaming.orders import merge_orders, read_orders
+from shoppulse.streaming.sale_detail import stored_members
 
 
 def _stamp() -> str:
     return f"{dt.datetime.now():%Y%m%d%H%M%S%f}"
 
 
-def order_table(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> DataFrame:
-    return od.order_table(table(spark, base, "order_changes"), tz)
-
-
 def orders_created(spark: SparkSession, base: str, day: str, days: int = 1, tz: str = LOCAL_TZ) -> DataFrame:
     """Latest versions of the orders created in the local days [day, day+days).
 
@@ -33,20 +31,8 @@ def orders_created(spark: SparkSession, base: str, day: str, days: int = 1, tz:
 def ingest_orders(spark: SparkSession, base: str, out: str | None = None, tz: str = LOCAL_TZ) -> DataFrame:
     """Upsert the latest version of every order into the order table (partitioned by create_date)."""
     out = out or sinks.table_dir(spark, f"orders-{_stamp()}")
-    orders = order_table(spark, base, tz)
-    schema = orders.schema
-    sinks.merge_by_key(spark, out, schema, orders, "create_date", _newest_order)
-    return sinks.read_partitioned(spark, out, schema).select(*ORDER_COLUMNS)
-
-
-def _newest_order(both: DataFrame) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    carried = [c for c in ORDER_COLUMNS if c not in ("order_id", "operate_time")]
-    w = F.max(F.struct("operate_time", *carried)).alias("w")
-    return both.groupBy("order_id").agg(w).select(
-        "order_id", *[F.col(f"w.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"]
-    )
+    merge_orders(out, table(spark, base, "order_changes"), tz)
+    return read_orders(spark, out, tz=tz).select(*ORDER_COLUMNS)
 
 
 def ingest_order_lines(spark: SparkSession, base: str, out: str | None = None, tz: str = LOCAL_TZ) -> DataFrame:
@@ -69,19 +55,8 @@ def orphan_order_lines(spark: SparkSession, base: str) -> DataFrame:
 def sync_members(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge the latest version of each member into the member table."""
     out = out or sinks.table_dir(spark, f"members-{_stamp()}")
-    members = od.member_table(table(spark, base, "member_changes"))
-    from pyspark.sql import functions as F
-
-    bucketed = members.withColumn("bucket", F.pmod(F.col("user_id"), F.lit(64)).cast("int"))
-
-    def newest(both: DataFrame) -> DataFrame:
-        carried = [c for c in MEMBER_COLUMNS if c not in ("user_id", "operate_time")]
-        w = F.max(F.struct("operate_time", *carried)).alias("w")
-        return both.groupBy("user_id", "bucket").agg(w).select(
-            "user_id", *[F.col(f"w.{c}").alias(c) for c in MEMBER_COLUMNS if c != "user_id"], "bucket")
-
-    sinks.merge_by_key(spark, out, bucketed.schema, bucketed, "bucket", newest)
-    return sinks.read_partitioned(spark, out, bucketed.schema).select(*MEMBER_COLUMNS)
+    sinks.add_rows(stored_members(table(spark, base, "member_changes")), out, "bucket")
+    return stored_members(sinks.read_partitioned(spark, out, MEMBER_STORED)).select(*MEMBER_COLUMNS)
 
 
 def order_amount_total(spark: SparkSession, base: str, day: str = EXAMPLE_DAY, tz: str = LOCAL_TZ) -> DataFrame:

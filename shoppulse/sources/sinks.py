@@ -1,23 +1,20 @@
-"""Partitioned table writes: dynamic partition overwrite and keyed merges.
+"""Partitioned table writes: dynamic partition overwrite, and keyed tables that only grow.
 
-Merges read only the partitions a batch touches, combine old and new rows
-with an associative winner rule, cut the lineage through the checkpoint
-folder, then overwrite exactly those partitions. Repeating a merge rewrites
-the same rows, so it is a no-op.
+A batch appends its rows to a keyed table and touches no stored one. Readers
+apply the table's winner rule (latest version, earliest launch) to what they
+read. So a job that dies loses nothing, and a batch written twice changes
+nothing. To compact a table, add its merged rows to a new folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoppulse.settings import state_root
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,7 +23,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
     """Read a table written by this package; an absent table reads as empty."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).option("basePath", path).load(path)
 
@@ -53,24 +50,9 @@ def touched_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
-def merge_by_key(spark: SparkSession, path: str, schema: StructType, new_rows: DataFrame, partition_col: str,
-                 winner: Callable[[DataFrame], DataFrame]) -> int:
-    """Upsert ``new_rows`` into the table at ``path``.
-
-    ``winner`` reduces a union of stored and new rows to one row per key and
-    must be associative and idempotent. Only partitions holding new rows are
-    read and rewritten. Returns the number of partitions rewritten.
-    """
-    new_rows = cut_lineage(new_rows.select(*schema.fieldNames()))
-    parts = touched_values(new_rows, partition_col)
-    if not parts:
-        return 0
-    stored = read_partitioned(spark, path, schema).where(F.col(partition_col).isin(parts))
-    merged = winner(stored.unionByName(new_rows)).select(*schema.fieldNames())
-    # The merged rows are cut from the stored files before those files are replaced.
-    merged = cut_lineage(merged)
-    overwrite_partitions(merged, path, [partition_col])
-    return len(parts)
+def add_rows(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Append rows to a keyed table. Readers reduce it to one row per key, so repeating this changes nothing."""
+    rows.write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def table_dir(spark: SparkSession, name: str) -> str:

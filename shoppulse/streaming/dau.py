@@ -94,9 +94,8 @@ def apply_dau_batch(spark, df: DataFrame, batch_id: int, table: str, marks: str,
     A startup is late when its local day ended at or before the largest event
     time of all earlier batches minus the lateness. Late startups are counted
     per day (and never touch the table); the rest are reduced to one row per
-    (logdate, mid) and merged so that an earlier launch replaces a stored
-    one. Closed days are never rewritten, and no per-device state outlives
-    the batch.
+    (logdate, mid) and added to the table, whose readers take the earliest.
+    No per-device state outlives the batch.
     """
     prior = prior_event_time(spark, marks, batch_id)
     batch_max = df.agg(F.max(local_millis("received_at", tz))).first()[0]
@@ -111,7 +110,7 @@ def apply_dau_batch(spark, df: DataFrame, batch_id: int, table: str, marks: str,
             "batch", F.lit(batch_id).cast("long"))
         sinks.overwrite_partitions(counts, late_path, ["batch"])
     kept = marked.where(~F.col("late")).drop("late")
-    sinks.merge_by_key(spark, table, DAU_STORED, act.first_launch(kept), "logdate", dedup._merge)
+    sinks.add_rows(act.first_launch(kept).select(*DAU_STORED.fieldNames()), table, "logdate")
     running = max(v for v in (prior, batch_max) if v is not None) if (prior or batch_max) else None
     if running is not None:
         record_event_time(spark, marks, batch_id, running)
@@ -159,10 +158,10 @@ def run_dau_first_arrival(stream: DataFrame, table: str, checkpoint: str, once:
             return
         seen = sinks.read_partitioned(spark, table, DAU_STORED).where(F.col("logdate").isin(days))
         new = firsts.join(seen.select("logdate", "mid"), ["logdate", "mid"], "left_anti")
-        new.select(*DAU_STORED.fieldNames()).write.mode("append").partitionBy("logdate").parquet(table)
+        sinks.add_rows(new.select(*DAU_STORED.fieldNames()), table, "logdate")
 
     return start(startup_stream(stream, tz).writeStream.foreachBatch(append_new), checkpoint, once)
 
 
 def read_dau(spark, table: str) -> DataFrame:
-    return sinks.read_partitioned(spark, table, DAU_STORED).select(*DAU_COLUMNS)
+    return dedup.merge_first_launch(sinks.read_partitioned(spark, table, DAU_STORED)).select(*DAU_COLUMNS)

@@ -62,15 +62,13 @@ def apply_changes(spark: SparkSession, root: str, batch: DataFrame, skus: DataFr
     members_new = _open(batch, "member")
     tables = {k: f"{root}/{k}" for k in ("lines", "orders", "members", "sale_detail")}
 
-    sinks.merge_by_key(spark, tables["lines"], LINE_STORED, stored_lines(lines_new, tz), "create_date",
-                       lambda both: stored_lines(both, tz))
-    merge_orders(spark, tables["orders"], orders_new, tz)
-    sinks.merge_by_key(spark, tables["members"], MEMBER_STORED, stored_members(members_new), "bucket",
-                       stored_members)
-
-    orders = read_orders(spark, tables["orders"])
-    lines = sinks.read_partitioned(spark, tables["lines"], LINE_STORED)
-    members = sinks.read_partitioned(spark, tables["members"], MEMBER_STORED)
+    sinks.add_rows(stored_lines(lines_new, tz), tables["lines"], "create_date")
+    merge_orders(tables["orders"], orders_new, tz)
+    sinks.add_rows(stored_members(members_new), tables["members"], "bucket")
+
+    orders = read_orders(spark, tables["orders"], tz=tz)
+    lines = stored_lines(sinks.read_partitioned(spark, tables["lines"], LINE_STORED), tz)
+    members = stored_members(sinks.read_partitioned(spark, tables["members"], MEMBER_STORED))
     changed_orders = lines_new.select("order_id").union(orders_new.select("order_id")).distinct()
     touched = (
         orders.join(changed_orders, "order_id", "left_semi").select("create_date")
@@ -80,7 +78,7 @@ def apply_changes(spark: SparkSession, root: str, batch: DataFrame, skus: DataFr
     days = sinks.touched_values(touched, "create_date")
     if not days:
         return []
-    day_orders = orders.where(F.col("create_date").isin(days))
+    day_orders = read_orders(spark, tables["orders"], days, tz)
     day_lines = lines.join(day_orders.select("order_id"), "order_id", "left_semi")
     rows = sl.build_sale_detail(day_lines, day_orders, members, skus, categories, tz)
     sinks.overwrite_partitions(sinks.cut_lineage(rows), tables["sale_detail"], ["dt"])

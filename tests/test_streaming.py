@@ -147,6 +147,18 @@ def test_collector_stream_drops_replays(spark, tmp_path):
     assert len(lines) == 11
 
 
+def test_collector_stream_takes_late_requests_once(spark, tmp_path):
+    src, live = str(tmp_path / "src"), str(tmp_path / "live")
+    write_batches(spark, src, [[("a", "28 09:00:00")], [("b", "31 09:00:00")], [("c", "28 10:00:00")]])
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _stage(spark, src, live, 3)
+    drain(collector.run_collector(_stream(spark, live), out, ckpt, once=True))
+    # The late request is delivered again in a batch of its own.
+    os.link(os.path.join(live, "batch-002.parquet"), os.path.join(live, "batch-003.parquet"))
+    drain(collector.run_collector(_stream(spark, live), out, ckpt, once=True))
+    assert sorted(r.request_id for r in spark.read.parquet(f"{out}/ledger").collect()) == [1, 2, 3]
+
+
 def test_orders_stream_keeps_latest_version(spark, tmp_path):
     from shoppulse.schemas import ORDER_CHANGES
 
