@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from shoppulse.llm.batches import annotate, raw, slices
 from shoppulse.llm.words import mix, powers, split
-from shoppulse.settings import job_dir
 
 # A run has at least so many sentences and words.
 SENTENCES = 3
@@ -100,12 +99,10 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     [pa.array(run.view(np.int64)), part.column(0).take(pa.array(of)), pa.array(start, pa.int32()),
                      pa.array(end, pa.int32())], ["run", "id", "start", "end"])
 
-    spark = docs.sparkSession
-    path = job_dir(spark, "sentence-runs")
-    rows.mapInArrow(work, schema).write.parquet(path)
-    runs = spark.read.schema(schema).parquet(path)
+    # Runs take more room than the texts, so both sides of the join make them anew instead of storing them.
+    runs = rows.mapInArrow(work, schema)
     place = F.struct("id", "start")
-    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     again = runs.join(first.select("run", "first"), "run").where(place != F.col("first"))
     # A document has no more spans than twice its own sentences.
     return again.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
