@@ -126,6 +126,27 @@ def new_users(startups: DataFrame, day: str) -> DataFrame:
     return firsts.where(F.col("first_day") == F.to_date(F.lit(day))).agg(F.count(F.lit(1)).alias("ct"))
 
 
+def new_members_daily(startups: DataFrame) -> DataFrame:
+    """logdate, ct: members (uid as text, non-empty) launching for the first time on each local day."""
+    firsts = first_days(startups.where(F.col("uid").isNotNull() & (F.col("uid") != "")), "uid")
+    return firsts.groupBy(F.col("first_day").cast("string").alias("logdate")).agg(F.count(F.lit(1)).alias("ct"))
+
+
+def device_retention(startups: DataFrame) -> DataFrame:
+    """first_date, day_no, devices, share: devices first seen on a day that launch again so many days later.
+
+    A device carries its set of active days, bounded by the calendar; the
+    shares are taken on the small result.
+    """
+    per_device = startups.groupBy("mid").agg(F.collect_set(F.to_date("logdate")).alias("days"))
+    rows = per_device.select(F.array_min("days").alias("first"), F.explode("days").alias("day"))
+    counts = rows.groupBy("first", F.date_diff("day", "first").alias("day_no")).agg(F.count(F.lit(1)).alias("devices"))
+    # On day 0 every device of the group is there.
+    group = F.max("devices").over(Window.partitionBy("first"))
+    return counts.select(F.col("first").cast("string").alias("first_date"), "day_no", "devices",
+                         (F.col("devices") / group).alias("share"))
+
+
 def daily_active_counts(startups: DataFrame) -> DataFrame:
     """logdate, dau: daily-active devices per day."""
     return startups.select("logdate", "mid").distinct().groupBy("logdate").agg(F.count(F.lit(1)).alias("dau"))

@@ -13,12 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.functions.timecols import day_end_local_millis, hour_of_millis, local_millis
+from shoppulse.functions.timecols import hour_of_millis, local_millis
 from shoppulse.operators.activity import first_launch
 from shoppulse.schemas import DAU_COLUMNS
 from shoppulse.settings import LOCAL_TZ
 
 BATCH_MS = 5_000
+DAY_MS = 86_400_000
+LATE_AFTER = dt.timedelta(hours=2)
 
 
 def seen_devices(startups: DataFrame, day: str, cut: dt.datetime) -> DataFrame:
@@ -91,59 +93,76 @@ def dedup_audit(startups: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
 
 
 def first_arrival(startups: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
-    """Daily-active rows as a first-arrival stream stores them.
+    """Daily-active rows as a first-arrival stream stores them, with the ``batch`` that decided.
 
     Per (logdate, mid) the first micro-batch holding the key decides, and
     within it the smallest ts, then request_id. Later batches never change
     the row and nothing is late.
     """
+    return merge_first_arrival(with_batch(startups, batch_ms))
+
+
+def merge_first_arrival(rows: DataFrame) -> DataFrame:
+    """Merge rows that carry their ``batch`` by (logdate, mid): smaller batch, then ts, then request_id, wins."""
     carried = [c for c in DAU_COLUMNS if c not in ("logdate", "mid", "ts")]
-    rows = with_batch(startups, batch_ms)
     w = F.min(F.struct("batch", "ts", "request_id", *carried)).alias("w")
     out = rows.groupBy("logdate", "mid").agg(w)
     return out.select(
         *[F.col(c) if c in ("logdate", "mid") else F.col(f"w.{c}").alias(c) for c in DAU_COLUMNS],
-        F.col("w.request_id").alias("request_id"),
+        F.col("w.request_id").alias("request_id"), F.col("w.batch").alias("batch"),
     )
 
 
-def batch_watermarks(posts: DataFrame, tz: str = LOCAL_TZ, batch_ms: int = BATCH_MS) -> DataFrame:
-    """batch, prior_max: the largest local event time of all earlier micro-batches.
+def closings(posts: DataFrame, lateness: dt.timedelta = LATE_AFTER, tz: str = LOCAL_TZ, batch_ms: int = BATCH_MS) -> DataFrame:
+    """day, closed_by: the local days of ``posts``, and the first micro-batch with a row ``lateness`` past a day's end.
 
-    One row per delivery window with data; the running maximum runs over
-    this small per-window table, not over the log.
+    A row closes its latest such day; ``closed_by`` is null for days that no
+    row closes in this way. At most a few rows per calendar day.
     """
-    per_batch = with_batch(posts, batch_ms).groupBy("batch").agg(
-        F.max(local_millis("received_at", tz)).alias("batch_max")
-    )
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select("batch", F.max("batch_max").over(earlier).alias("prior_max"))
+    now = local_millis("received_at", tz)
+    late_ms = int(lateness.total_seconds() * 1000)
+    per_day = with_batch(posts, batch_ms).groupBy(
+        F.floor(now / DAY_MS).cast("int").alias("day"), F.floor((now - late_ms) / DAY_MS - 1).cast("int").alias("closes")
+    ).agg(F.min("batch").alias("batch"))
+    own = per_day.select("day", F.lit(None).cast("long").alias("closed_by"))
+    return own.unionByName(per_day.select(F.col("closes").alias("day"), F.col("batch").alias("closed_by"))).groupBy("day").agg(
+        F.min("closed_by").alias("closed_by"))
+
+
+def add_late(startups: DataFrame, closed: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
+    """Add ``batch`` and ``late``: the startup's micro-batch comes after the one that closed its day.
+
+    ``closed`` holds rows of ``closings`` for all days of ``startups``. A day
+    is also closed by what closes a later one. That running minimum has one
+    row per calendar day, so it is cheap to order and to broadcast.
+    """
+    onward = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_day = closed.groupBy("day").agg(F.min("closed_by").alias("closed_by")).select(
+        F.date_from_unix_date("day").cast("string").alias("logdate"), F.min("closed_by").over(onward).alias("closed_by"))
+    rows = with_batch(startups, batch_ms).join(by_day, "logdate", "left")
+    return rows.withColumn("late", F.coalesce(F.col("batch") > F.col("closed_by"), F.lit(False))).drop("closed_by")
 
 
-def mark_late(startups: DataFrame, posts: DataFrame, lateness: dt.timedelta = dt.timedelta(hours=2),
+def mark_late(startups: DataFrame, posts: DataFrame, lateness: dt.timedelta = LATE_AFTER,
               tz: str = LOCAL_TZ, batch_ms: int = BATCH_MS) -> DataFrame:
-    """Add ``late``: the startup's day ended at or before the watermark of its micro-batch.
+    """Add ``batch`` and ``late``: the startup's day ended at or before the watermark of its micro-batch.
 
     The watermark is the largest event time of earlier micro-batches minus
     ``lateness``, the rule a streaming aggregation over one-day windows uses
     to drop rows for closed days.
     """
-    marks = batch_watermarks(posts, tz, batch_ms)
-    lateness_ms = int(lateness.total_seconds() * 1000)
-    rows = with_batch(startups, batch_ms).join(marks, "batch", "left")
-    late = day_end_local_millis("logdate") <= F.col("prior_max") - F.lit(lateness_ms)
-    return rows.withColumn("late", F.coalesce(late, F.lit(False)))
+    return add_late(startups, closings(posts, lateness, tz, batch_ms), batch_ms)
 
 
-def stream_dau(startups: DataFrame, posts: DataFrame, lateness: dt.timedelta = dt.timedelta(hours=2),
+def stream_dau(startups: DataFrame, posts: DataFrame, lateness: dt.timedelta = LATE_AFTER,
                tz: str = LOCAL_TZ, batch_ms: int = BATCH_MS) -> DataFrame:
     """Daily-active rows as the earliest-launch stream keeps them: first launch over kept startups."""
     kept = mark_late(startups, posts, lateness, tz, batch_ms).where(~F.col("late"))
-    return first_launch(kept.drop("batch", "prior_max", "late"))
+    return first_launch(kept.drop("batch", "late"))
 
 
 def late_launches_dropped(startups: DataFrame, posts: DataFrame,
-                          lateness: dt.timedelta = dt.timedelta(hours=2), tz: str = LOCAL_TZ,
+                          lateness: dt.timedelta = LATE_AFTER, tz: str = LOCAL_TZ,
                           batch_ms: int = BATCH_MS) -> DataFrame:
     """logdate, dropped_rows, lost_devices for days where the stream drops late startups."""
     marked = mark_late(startups, posts, lateness, tz, batch_ms)
@@ -158,7 +177,7 @@ def late_launches_dropped(startups: DataFrame, posts: DataFrame,
     )
 
 
-def dau_reconcile(startups: DataFrame, posts: DataFrame, lateness: dt.timedelta = dt.timedelta(hours=2),
+def dau_reconcile(startups: DataFrame, posts: DataFrame, lateness: dt.timedelta = LATE_AFTER,
                   tz: str = LOCAL_TZ, batch_ms: int = BATCH_MS) -> DataFrame:
     """logdate, devices, stream_devices, moved_hour: the batch table against both stream forms.
 

@@ -73,6 +73,16 @@ def new_users(spark: SparkSession, base: str, day: str = EXAMPLE_DAY, tz: str =
     return act.new_users(startups(spark, base, until=day, tz=tz), day)
 
 
+def new_members_daily(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> DataFrame:
+    """logdate, ct: first-time members per day."""
+    return act.new_members_daily(startups(spark, base, tz=tz))
+
+
+def device_retention(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> DataFrame:
+    """first_date, day_no, devices, share: how many of each day's new devices come back, by days since."""
+    return act.device_retention(startups(spark, base, tz=tz))
+
+
 def day_over_day(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> DataFrame:
     """logdate, dau, previous, change_pct."""
     return act.day_over_day(act.daily_active_counts(startups(spark, base, tz=tz)))
@@ -152,16 +162,6 @@ def dedup_audit(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> DataFrame
     return dedup.dedup_audit(startups(spark, base, tz=tz))
 
 
-def dau_stream_first_arrival(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> DataFrame:
-    """The first-arrival daily-active table over the whole log, batch by delivery window."""
-    return dedup.first_arrival(startups(spark, base, tz=tz)).select(*DAU_COLUMNS)
-
-
-def dau_stream(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> DataFrame:
-    """The earliest-launch daily-active table under 2-hour lateness, over the whole log."""
-    return dedup.stream_dau(startups(spark, base, tz=tz), posts(spark, base), tz=tz).select(*DAU_COLUMNS)
-
-
 def late_launches_dropped(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> DataFrame:
     """logdate, dropped_rows, lost_devices under 2-hour lateness."""
     return dedup.late_launches_dropped(startups(spark, base, tz=tz), posts(spark, base), tz=tz)
@@ -194,6 +194,15 @@ NEW_USERS_SQL = STARTUPS_SQL + f"""
 SELECT count(*) AS ct FROM (SELECT uid, min(logdate) AS first_day FROM startups
                             WHERE uid IS NOT NULL AND uid <> '' GROUP BY uid)
 WHERE first_day = {_DAY}"""
+NEW_MEMBERS_DAILY_SQL = STARTUPS_SQL + """
+SELECT first_day AS logdate, count(*) AS ct
+FROM (SELECT uid, min(logdate) AS first_day FROM startups WHERE uid <> '' GROUP BY uid) GROUP BY first_day"""
+DEVICE_RETENTION_SQL = STARTUPS_SQL + """
+, firsts AS (SELECT mid, min(logdate) AS first_date FROM startups GROUP BY mid),
+sizes AS (SELECT first_date, count(*) AS n FROM firsts GROUP BY first_date)
+SELECT first_date, date_diff('day', CAST(first_date AS DATE), CAST(logdate AS DATE)) AS day_no,
+       count(DISTINCT mid) AS devices, count(DISTINCT mid) / any_value(n) AS share
+FROM startups JOIN firsts USING (mid) JOIN sizes USING (first_date) GROUP BY first_date, logdate"""
 DAY_OVER_DAY_SQL = STARTUPS_SQL + """
 , daily AS (SELECT logdate, count(*) AS dau FROM dau GROUP BY logdate)
 SELECT d.logdate, d.dau, p.dau AS previous,

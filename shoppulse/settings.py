@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 LOCAL_TZ = "+08:00"
 
 # Allowed lateness of the streaming daily-active job.
-LATENESS = "2 hours"
 
 # Processing-time trigger of the streaming jobs.
 TRIGGER = "5 seconds"

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoppulse.operators import activity as act
 from shoppulse.operators import dedup
 from shoppulse.operators.startups import startups, startups_without_device
 from shoppulse.schemas import DAU_COLUMNS, DAU_STORED
-from shoppulse.functions.timecols import day_end_local_millis, local_millis
-from shoppulse.settings import LATENESS, LOCAL_TZ
+from shoppulse.settings import LOCAL_TZ
 from shoppulse.sources import sinks
 from shoppulse.streaming.runner import start
 
 
-_CARRIED = ["uid", "appid", "area", "os", "ch", "type", "vs", "logdate", "loghour"]
+# Which delivery window closed a day (days since 1970), by the micro-batch that found it.
+CLOSED = "day INT, closed_by BIGINT, batch BIGINT"
+ARRIVALS = StructType([*DAU_STORED.fields, StructField("batch", LongType())])
 
 
 def startup_stream(stream: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
@@ -31,107 +35,46 @@ def run_startups(stream: DataFrame, out: str, checkpoint: str, once: bool = Fals
     return start(writer, checkpoint, once)
 
 
-def earliest_launch_stream(stream: DataFrame, tz: str = LOCAL_TZ, lateness: str = LATENESS) -> DataFrame:
-    """Per local day and device, the earliest startup so far, as an update-mode aggregate.
+def apply_dau_batch(df: DataFrame, batch_id: int, table: str, closed_path: str, late_path: str, tz: str = LOCAL_TZ,
+                    lateness: dt.timedelta = dedup.LATE_AFTER) -> None:
+    """One micro-batch of the earliest-launch daily-active job.
 
-    Event time is shifted into the local zone so that one-day windows cut at
-    local midnight, and a window's state is released once its end passes the
-    watermark. Spark filters late input with the previous batch's watermark,
-    so this form closes a day one micro-batch later than ``run_dau``; it
-    suits sinks that only need per-window updates.
+    Lateness is judged by the 5-second delivery windows inside the batch, so
+    the table does not depend on how the stream was cut. A startup is late
+    when its window comes after the one that closed its local day; which
+    window that was is kept per day under ``closed_path``. Late startups are
+    counted per day and never touch the table. The rest are reduced to one row
+    per (logdate, mid) and added to it; its readers take the earliest. No
+    per-device state outlives the batch.
     """
-    timed = stream.withColumn("event_time", F.from_utc_timestamp("received_at", tz)).withWatermark(
-        "event_time", lateness)
-    rows = startups(timed, tz, keep=("request_id", "event_time"))
-    agg = rows.groupBy(F.window("event_time", "1 day").alias("day"), "mid").agg(
-        F.min(F.struct("ts", "request_id", *_CARRIED)).alias("w")
-    )
-    return agg.select(
-        "mid", *[F.col(f"w.{c}").alias(c) for c in _CARRIED], F.col("w.ts").alias("ts"),
-        F.col("w.request_id").alias("request_id"),
-    )
-
-
-def _fs(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def prior_event_time(spark, marks: str, batch_id: int) -> int | None:
-    """Largest local event time (ms) of all batches before ``batch_id``, from the marker files."""
-    folder, fs = _fs(spark, marks)
-    if not fs.exists(folder):
-        return None
-    names = [int(st.getPath().getName()) for st in fs.listStatus(folder) if st.getPath().getName().isdigit()]
-    earlier = [n for n in names if n < batch_id]
-    if not earlier:
-        return None
-    path, _ = _fs(spark, f"{marks}/{max(earlier):020d}")
-    stream = fs.open(path)
-    try:
-        return int(spark.sparkContext._jvm.java.io.DataInputStream(stream).readLong())
-    finally:
-        stream.close()
-
-
-def record_event_time(spark, marks: str, batch_id: int, running_max: int) -> None:
-    """Store the running maximum through ``batch_id``; a retried batch writes the same value."""
-    path, fs = _fs(spark, f"{marks}/{batch_id:020d}")
-    out = fs.create(path, True)
+    stored = sinks.read_partitioned(df.sparkSession, closed_path, CLOSED).select("day", "closed_by")
+    closed = sinks.cut_lineage(dedup.closings(df, lateness, tz))
+    known = stored.select("day", F.col("closed_by").alias("earlier"))
+    news = closed.where("closed_by is not null").join(known, "day", "left").groupBy("day", "closed_by").agg(
+        F.min("earlier").alias("earlier")).where("earlier is null or closed_by < earlier")
+    marked = dedup.add_late(startups(df, tz), stored.unionByName(closed)).persist()
     try:
-        data = spark.sparkContext._jvm.java.io.DataOutputStream(out)
-        data.writeLong(running_max)
-        data.flush()
+        counts = marked.where("late").groupBy("logdate").agg(F.count(F.lit(1)).alias("dropped_rows"))
+        sinks.overwrite_partitions(counts.withColumn("batch", F.lit(batch_id).cast("long")), late_path, ["batch"])
+        kept = act.first_launch(marked.where(~F.col("late")))
+        sinks.add_rows(kept.select(*DAU_STORED.fieldNames()), table, "logdate")
     finally:
-        out.close()
-
-
-def apply_dau_batch(spark, df: DataFrame, batch_id: int, table: str, marks: str, late_path: str | None,
-                    tz: str = LOCAL_TZ, lateness_ms: int = 7_200_000) -> None:
-    """One micro-batch of the earliest-launch daily-active job.
-
-    A startup is late when its local day ended at or before the largest event
-    time of all earlier batches minus the lateness. Late startups are counted
-    per day (and never touch the table); the rest are reduced to one row per
-    (logdate, mid) and added to the table, whose readers take the earliest.
-    No per-device state outlives the batch.
-    """
-    prior = prior_event_time(spark, marks, batch_id)
-    batch_max = df.agg(F.max(local_millis("received_at", tz))).first()[0]
-    rows = startups(df, tz)
-    if prior is not None:
-        late = day_end_local_millis("logdate") <= F.lit(prior - lateness_ms)
-    else:
-        late = F.lit(False)
-    marked = rows.withColumn("late", late)
-    if late_path is not None:
-        counts = marked.where("late").groupBy("logdate").agg(F.count(F.lit(1)).alias("dropped_rows")).withColumn(
-            "batch", F.lit(batch_id).cast("long"))
-        sinks.overwrite_partitions(counts, late_path, ["batch"])
-    kept = marked.where(~F.col("late")).drop("late")
-    sinks.add_rows(act.first_launch(kept).select(*DAU_STORED.fieldNames()), table, "logdate")
-    running = max(v for v in (prior, batch_max) if v is not None) if (prior or batch_max) else None
-    if running is not None:
-        record_event_time(spark, marks, batch_id, running)
+        marked.unpersist()
+    news = news.select("day", "closed_by").collect()
+    if news:
+        rows = df.sparkSession.createDataFrame([(*r, batch_id) for r in news], CLOSED)
+        sinks.overwrite_partitions(rows.coalesce(1), closed_path, ["batch"])
 
 
 def run_dau(stream: DataFrame, table: str, checkpoint: str, quarantine: str | None = None, once: bool = False,
-            tz: str = LOCAL_TZ, lateness_ms: int = 7_200_000) -> list[StreamingQuery]:
+            tz: str = LOCAL_TZ, lateness: dt.timedelta = dedup.LATE_AFTER) -> list[StreamingQuery]:
     """Keep the daily-active table current with each device's earliest launch per local day.
 
     Late startups are counted under ``<checkpoint>/late``. A second query on
     the same source appends startups without a device to ``quarantine``.
     """
-    spark = stream.sparkSession
-    marks, late_path = f"{checkpoint}/event_time", f"{checkpoint}/late"
-
     def each(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            apply_dau_batch(spark, df, batch_id, table, marks, late_path, tz, lateness_ms)
-        finally:
-            df.unpersist()
+        apply_dau_batch(df, batch_id, table, f"{checkpoint}/closed", f"{checkpoint}/late", tz, lateness)
 
     queries = [start(stream.writeStream.foreachBatch(each), f"{checkpoint}/dau", once)]
     if quarantine:
@@ -143,25 +86,34 @@ def run_dau(stream: DataFrame, table: str, checkpoint: str, quarantine: str | No
 
 def run_dau_first_arrival(stream: DataFrame, table: str, checkpoint: str, once: bool = False,
                           tz: str = LOCAL_TZ) -> StreamingQuery:
-    """Daily-active rows as first arrivals: a stored (logdate, mid) never changes.
+    """Daily-active rows as first arrivals: a device once stored for a day never changes.
 
-    Each batch keeps its earliest startup per key, drops keys already in the
-    table (the seen sets, read from the touched days only) and appends the
-    rest. A retried batch finds its own rows already seen, so it adds nothing.
+    The first 5-second delivery window with a device decides its row. Each
+    batch drops what the stored rows of its days (the seen sets) already
+    decide and appends the rest with its window, so a window cut in two by the
+    stream still has one winner, and a retried batch adds nothing.
     """
     spark = stream.sparkSession
 
     def append_new(df: DataFrame, batch_id: int) -> None:
-        firsts = sinks.cut_lineage(act.first_launch(df))
+        firsts = sinks.cut_lineage(dedup.first_arrival(df))
         days = sinks.touched_values(firsts, "logdate")
         if not days:
             return
-        seen = sinks.read_partitioned(spark, table, DAU_STORED).where(F.col("logdate").isin(days))
-        new = firsts.join(seen.select("logdate", "mid"), ["logdate", "mid"], "left_anti")
-        sinks.add_rows(new.select(*DAU_STORED.fieldNames()), table, "logdate")
+        place = F.struct("batch", "ts", "request_id")
+        seen = sinks.read_partitioned(spark, table, ARRIVALS).where(F.col("logdate").isin(days)).groupBy(
+            "logdate", "mid").agg(F.min(place).alias("seen"))
+        new = firsts.join(seen, ["logdate", "mid"], "left").where(F.col("seen").isNull() | (place < F.col("seen")))
+        sinks.add_rows(new.select(*ARRIVALS.fieldNames()), table, "logdate")
 
     return start(startup_stream(stream, tz).writeStream.foreachBatch(append_new), checkpoint, once)
 
 
-def read_dau(spark, table: str) -> DataFrame:
+def read_dau(spark: SparkSession, table: str) -> DataFrame:
+    """The table that ``run_dau`` keeps."""
     return dedup.merge_first_launch(sinks.read_partitioned(spark, table, DAU_STORED)).select(*DAU_COLUMNS)
+
+
+def read_first_arrivals(spark: SparkSession, table: str) -> DataFrame:
+    """The table that ``run_dau_first_arrival`` keeps."""
+    return dedup.merge_first_arrival(sinks.read_partitioned(spark, table, ARRIVALS)).select(*DAU_COLUMNS)

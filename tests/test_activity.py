@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 import model
-from shoppulse.plans import activity
+from shoppulse.plans import activity, streams
 from shoppulse.plans.inputs import EXAMPLE_DAY, cut
 
 DAY = EXAMPLE_DAY
@@ -107,7 +107,7 @@ def test_first_arrival_and_audit(spark, odd_dir, starts):
         key = (batch(r), r["ts"], r["request_id"])
         if k not in first or key < first[k][0]:
             first[k] = (key, r)
-    got = collections.Counter(_dau_cols(r.asDict()) for r in activity.dau_stream_first_arrival(spark, odd_dir).collect())
+    got = collections.Counter(_dau_cols(r.asDict()) for r in streams.dau_stream_first_arrival(spark, odd_dir).collect())
     assert got == collections.Counter(_dau_cols(r) for _, r in first.values())
     before = collections.Counter(batch(r) for r in starts)
     after = collections.Counter(batch(r) for r in starts if batch(r) == first[(r["logdate"], r["mid"])][0][0])
@@ -137,7 +137,7 @@ def _kept(rows, starts):
 def test_stream_lateness(spark, odd_dir, rows, starts, dau):
     kept, late = _kept(rows, starts)
     want = model.first_launch(kept)
-    got = collections.Counter(_dau_cols(r.asDict()) for r in activity.dau_stream(spark, odd_dir).collect())
+    got = collections.Counter(_dau_cols(r.asDict()) for r in streams.dau_stream(spark, odd_dir).collect())
     assert got == collections.Counter(_dau_cols(r) for r in want.values())
     dropped = collections.Counter(r["logdate"] for r in late)
     kept_keys = {(r["logdate"], r["mid"]) for r in kept}

@@ -113,7 +113,7 @@ def test_first_arrival_stream_with_restart(spark, tmp_path):
     drain(dau.run_dau_first_arrival(_stream(spark, live), table, ckpt, once=True))
     _stage(spark, src, live, 4)
     drain(dau.run_dau_first_arrival(_stream(spark, live), table, ckpt, once=True))
-    got = dau.read_dau(spark, table).collect()
+    got = dau.read_first_arrivals(spark, table).collect()
     assert len(got) == len(EARLIEST)
     assert _hours(got) == {**EARLIEST, ("2020-03-28", "b"): "10"}
 
@@ -133,6 +133,27 @@ def test_late_day_is_closed(spark, tmp_path):
     assert _hours(dedup.stream_dau(startups(posts), posts).collect()) == got
 
 
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_daily_active_streams_do_not_depend_on_the_cut(spark, tmp_path, files):
+    """The same requests as one, two or three files per micro-batch; windows are cut in two by the first way."""
+    launches = [[("a", "28 09:00:00"), ("b", "28 09:00:00")], [("b", "29 03:00:00"), ("b", "28 08:00:00")],
+                [("a", "28 07:00:00"), ("c", "28 08:00:00"), ("b", "29 02:00:00")]]
+    write_batches(spark, str(tmp_path / "src"), launches)
+    posts = spark.read.schema(APP_POSTS).parquet(str(tmp_path / "src" / "part-*"))
+    live = tmp_path / "live"
+    for i in range(1, 8):
+        posts.where(F.col("request_id") == i).coalesce(1).write.parquet(str(tmp_path / "one" / f"part-{i - 1:03d}"))
+    _stage(spark, str(tmp_path / "one"), str(live), 7)
+    stream = spark.readStream.schema(APP_POSTS).option("maxFilesPerTrigger", files).parquet(str(live))
+    for q in dau.run_dau(stream, str(tmp_path / "dau"), str(tmp_path / "ckpt"), once=True):
+        drain(q)
+    assert _hours(dau.read_dau(spark, str(tmp_path / "dau")).collect()) == {
+        ("2020-03-28", "a"): "09", ("2020-03-28", "b"): "08", ("2020-03-29", "b"): "02"}
+    drain(dau.run_dau_first_arrival(stream, str(tmp_path / "first"), str(tmp_path / "ckpt2"), once=True))
+    assert _hours(dau.read_first_arrivals(spark, str(tmp_path / "first")).collect()) == {
+        ("2020-03-28", "a"): "09", ("2020-03-28", "b"): "09", ("2020-03-28", "c"): "08", ("2020-03-29", "b"): "03"}
+
+
 def test_collector_stream_drops_replays(spark, tmp_path):
     src, live = str(tmp_path / "src"), str(tmp_path / "live")
     write_batches(spark, src, replay_last=True)
