@@ -14,11 +14,19 @@ from pyspark.sql.types import StructType
 from shoppulse.settings import state_root
 
 
+def _located(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    store, place = _located(spark, path)
+    return store.exists(place)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    store, place = _located(spark, path)
+    return store.exists(place) and store.getFileStatus(place).isFile()
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:

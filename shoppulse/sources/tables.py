@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.schemas import RAW_TABLES
+from shoppulse.sources.sinks import exists
 
 
-def table_path(base: str, name: str) -> str:
-    """Location of table ``name`` under ``base``: '<name>.parquet' when present, else '<name>'."""
+def table_path(spark: SparkSession, base: str, name: str) -> str:
+    """Location of table ``name`` under ``base``, a path or URL: '<name>.parquet' when present, else '<name>'."""
     single = f"{base.rstrip('/')}/{name}.parquet"
-    if "://" in base or os.path.exists(single):
-        return single
-    return f"{base.rstrip('/')}/{name}"
+    return single if exists(spark, single) else f"{base.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -23,4 +20,4 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     ``fmt`` may be any batch source that accepts a schema (parquet, orc, json).
     For a database table use ``spark.read.jdbc`` and pass the DataFrame on.
     """
-    return spark.read.schema(RAW_TABLES[name]).format(fmt).load(table_path(base, name))
+    return spark.read.schema(RAW_TABLES[name]).format(fmt).load(table_path(spark, base, name))
