@@ -4,8 +4,11 @@ The model codes a text as its words in lower case with single spaces between
 them and one end mark. Each next byte is decomposed into binary decisions; each
 decision has a Krichevsky-Trofimov estimate in every context from no byte to
 the last DEPTH bytes, and the tree weights say how far to trust each depth.
-All training bytes are counted. Contexts that hold less than one in LEAST of
-them are merged into one rest leaf under their parent, which bounds the model.
+All training bytes are counted and every context is kept, however rare. The
+nodes of the tree are weighed in tasks that each hold whole subtrees, by the
+two bytes before the coded one; only the contexts of one byte and of none meet
+in one place. The most frequent sequences travel to the texts with their cost,
+the others are joined.
 """
 
 from __future__ import annotations
@@ -17,31 +20,24 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.batches import annotate, raw, slices
-from shoppulse.llm.words import BLANK, LOWER, Places, Words, places, split
-from shoppulse.settings import state_root
+from shoppulse.llm.words import BLANK, LOWER, Places, Words, mix, places, split
+from shoppulse.settings import job_dir, state_root
 
 DEPTH = 5
-LEAST = 1 << 18
-# So many of the most frequent words are looked up in each task; the rest are joined.
+# So many of the most frequent words and byte sequences are looked up in each task; the rest are joined.
 COMMON_WORDS = 1 << 19
+COMMON_GRAMS = 1 << 20
+# A task weighs whole subtrees of about so many byte sequences at once.
+PART = 1 << 17
 # A task hands its counts on when it holds so many.
 HELD_COUNTS = 2_000_000
 END = 10
 
 
-class Tree(NamedTuple):
-    """``code`` of each byte; ``child[c, s]``: where the row begins of context c made longer by s at its far end,
-    in a table read as one line, or of the row after the last; ``bits[c, s]``: cost of s after context c."""
-
-    code: np.ndarray
-    child: np.ndarray
-    bits: np.ndarray
-
-
 class Counts(NamedTuple):
     """Words by fingerprint and byte contexts, counted over the training texts."""
 
@@ -63,16 +59,25 @@ def stream(data: np.ndarray, offsets: np.ndarray, words: Words) -> tuple[np.ndar
     return out, np.append(0, ends + np.arange(1, len(ends) + 1))
 
 
-def before(out: np.ndarray, starts: np.ndarray, distance: int, end: int) -> np.ndarray:
-    """The symbol so many places earlier; before a text's start there are only end marks."""
+def before(out: np.ndarray, starts: np.ndarray, distance: int) -> np.ndarray:
+    """The byte so many places earlier; before a text's start there are only end marks."""
     earlier = np.empty_like(out)
     earlier[distance:] = out[: len(out) - distance]
     for i in range(distance):
         head = starts[:-1] + i
-        earlier[head[head < starts[1:]]] = end
+        earlier[head[head < starts[1:]]] = END
     return earlier
 
 
+def grams(data: np.ndarray, offsets: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte as coded, in the lowest place, with the DEPTH before it, the nearest first; and where each text begins."""
+    out, starts = stream(data, offsets, words)
+    gram = out.astype(np.uint64)
+    for d in range(1, DEPTH + 1):
+        gram |= before(out, starts, d).astype(np.uint64) << np.uint64(8 * d)
+    return gram, starts
+
+
 def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, n = (np.concatenate(x) for x in zip(*parts, strict=True))
     order = np.argsort(keys, kind="stable")
@@ -98,11 +103,7 @@ def count(docs: DataFrame, text: str = "text") -> Counts:
             for part in slices(batch):
                 data, offsets = raw(part.column(0))
                 words = split(data, offsets)
-                out, starts = stream(data, offsets, words)
-                gram = out.astype(np.uint64)
-                for d in range(1, DEPTH + 1):
-                    gram |= before(out, starts, d, END).astype(np.uint64) << np.uint64(8 * d)
-                held[0].append(np.unique(gram, return_counts=True))
+                held[0].append(np.unique(grams(data, offsets, words)[0], return_counts=True))
                 held[1].append(np.unique(words.hash, return_counts=True))
                 for kind in (0, 1):
                     if sum(len(k) for k, _ in held[kind]) > HELD_COUNTS:
@@ -119,19 +120,6 @@ def count(docs: DataFrame, text: str = "text") -> Counts:
     return Counts(rows, (words.n if words else 0) + ends, (words["keys"] if words else 0) + (ends > 0))
 
 
-def contexts(counts: Counts) -> DataFrame:
-    """How often each byte followed each context above the least share: depth, context, byte and n."""
-    grams = counts.rows.where("kind = 0")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-    mask = F.expr("shiftleft(1L, 8 * (depth + 1)) - 1")
-    by_byte = grams.select("key", "n", depth).groupBy("depth", F.col("key").bitwiseAND(mask).alias("key")).agg(
-        F.sum("n").alias("n"))
-    followed = by_byte.groupBy("depth", F.shiftright("key", 8).alias("context")).agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct(F.col("key").bitwiseAND(255).alias("byte"), "n")).alias("next"))
-    return followed.where(F.col("total") * LEAST >= total).select("depth", "context", F.inline("next"))
-
-
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series after eight steps of the recurrence; exact to about 1e-11."""
     shift = sum(np.log(x + i) for i in range(8))
@@ -152,136 +140,134 @@ def looked_up(n: np.ndarray, table: np.ndarray, more: float) -> np.ndarray:
     return out
 
 
-def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each binary decision went to 0 and to 1, from counts by symbol; decisions are in heap order."""
-    zeros, ones = [], []
-    while counts.shape[1] > 1:
-        zeros.insert(0, counts[:, ::2])
-        ones.insert(0, counts[:, 1::2])
-        counts = counts[:, ::2] + counts[:, 1::2]
-    return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
+def weigh(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None, depths: range) -> tuple[list, tuple]:
+    """Weigh decisions from the deepest contexts up.
 
-
-def estimate(counts: np.ndarray, part: int = 2048) -> tuple[np.ndarray, np.ndarray]:
-    """For each decision the log of the Krichevsky-Trofimov block probability and the estimate of a 1 to come."""
-    logs = np.zeros((len(counts), counts.shape[1] - 1))
-    guess = np.zeros(logs.shape, np.float32)
-    for i in range(0, len(counts), part):
-        zeros, ones = decisions(counts[i : i + part])
-        logs[i : i + part] = (looked_up(zeros, _HALF, 0.5) + looked_up(ones, _HALF, 0.5)
-                              - looked_up(zeros + ones, _WHOLE, 1.0) - np.log(np.pi))
-        guess[i : i + part] = (ones + 0.5) / (zeros + ones + 1)
-    return logs, guess
-
-
-def build(found: pd.DataFrame) -> Tree:
-    """Weigh the tree from the leaves up, then write down the cost of each next byte in each context."""
-    seen = np.union1d(found["byte"], [END]).astype(int)
+    A node is a context and, in its lowest byte, one of the binary decisions
+    after it, with how often that went to 0 and to 1 and the log probability
+    ``below`` of its longer contexts. Returns for each depth the trust in it,
+    its estimate of a 1 and the place of each node one depth above; and the
+    nodes above the last depth with the same sums.
+    """
+    levels = []
+    for d in depths:
+        own = (looked_up(zeros, _HALF, 0.5) + looked_up(ones, _HALF, 0.5) - looked_up(zeros + ones, _WHOLE, 1.0) - np.log(np.pi))
+        both = own if below is None else np.logaddexp(own, below) - np.log(2)
+        trust = np.ones(len(own)) if below is None else np.exp(own - np.log(2) - both)
+        shorter = (node >> 8 & (1 << 8 * max(d - 1, 0)) - 1) << 8 | node & 255
+        node, above = np.unique(shorter, return_inverse=True)
+        levels.append((trust, (ones + 0.5) / (zeros + ones + 1), above))
+        zeros, ones = (np.bincount(above, n, len(node)).astype(np.int64) for n in (zeros, ones))
+        below = np.bincount(above, both, len(node))
+    return levels, (node, zeros, ones, below)
+
+
+def mixed(levels: list, chance: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Go down again: the chance of a 1 at each node, from all depths by their trust, and the trust left for deeper ones."""
+    for trust, guess, above in reversed(levels):
+        chance, left = chance[above] + left[above] * trust * guess, left[above] * (1 - trust)
+    return chance, left
+
+
+def subtrees(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows in order of their column root, joined to frames that hold all rows of each root."""
+    held, size = [], 0
+    for frame in frames:
+        held.append(frame)
+        size += len(frame)
+        if size >= PART and frame["root"].iloc[-1] != held[0]["root"].iloc[0]:
+            rows = pd.concat(held)
+            cut = int(np.searchsorted(rows["root"], rows["root"].iloc[-1]))
+            yield rows[:cut]
+            held, size = [rows[cut:]], len(rows) - cut
+    if size:
+        yield pd.concat(held)
+
+
+def costs(counted: DataFrame) -> DataFrame:
+    """key, n and bits: what the last byte of each sequence costs after those before it.
+
+    ``counted``: key and n, each key once. Sequences that were never seen have
+    n = 0; they change no other's cost.
+    """
+    seen = [r[0] for r in counted.where("n > 0").select(F.col("key").bitwiseAND(255)).distinct().collect()]
+    seen = np.union1d(seen, [END]).astype(int)
     # Bytes that never occurred share the last code evenly.
     code = np.full(256, len(seen))
     code[seen] = np.arange(len(seen))
-    symbols, width = len(seen) + 1, 1 << len(seen).bit_length()
-    rows = [found[found["depth"] == d] for d in range(DEPTH + 1)]
-    names = [np.unique(r["context"]) if len(r) or d else np.zeros(1, np.int64) for d, r in enumerate(rows)]
-    first = np.cumsum([0, *map(len, names)])
-    # The row after the last context leads nowhere.
-    child = np.full((first[-1] + 1, symbols), first[-1], np.int64)
-    above: list[np.ndarray] = [np.zeros(0, np.int64)]
-    for d in range(1, DEPTH + 1):
-        above.append(np.searchsorted(names[d - 1], names[d] & ((1 << 8 * (d - 1)) - 1)))
-        child[first[d - 1] + above[d], code[names[d] >> 8 * (d - 1)]] = np.arange(first[d], first[d + 1])
-
-    trust, guess, rest_guess = {}, {}, {}
-    below, covered = None, None
-    for d in range(DEPTH, -1, -1):
-        counts = np.zeros((len(names[d]), width), np.int64)
-        counts[np.searchsorted(names[d], rows[d]["context"]), code[rows[d]["byte"]]] = rows[d]["n"]
-        own, guess[d] = estimate(counts)
-        if d == DEPTH:
-            trust[d], rest_guess[d] = np.ones((1, 1), np.float32), guess[d]
-        else:
-            left = counts.copy()
-            np.subtract.at(left, above[d + 1], covered)
-            kids, rest_guess[d] = estimate(left)
-            np.add.at(kids, above[d + 1], below)
-            kids = np.logaddexp(own, kids) - np.log(2)
-            trust[d] = np.exp(own - np.log(2) - kids).astype(np.float32)
-            own = kids
-        below, covered = own, counts
-    del below, covered, own
-
-    bits = np.zeros((first[-1], symbols), np.float32)
-    levels = width.bit_length() - 1
-    mixed, open_ = np.zeros_like(guess[0]), np.ones_like(guess[0])
-    for d in range(DEPTH + 1):
-        if d:
-            mixed, open_ = mixed[above[d]], open_[above[d]]
-        mixed = mixed + open_ * trust[d] * guess[d]
-        open_ = open_ * (1 - trust[d])
-        one = np.clip(mixed + open_ * rest_guess[d], 1e-9, 1 - 1e-9)
-        part = slice(first[d], first[d + 1])
-        for level in range(levels):
-            node = (1 << level) - 1 + (np.arange(symbols) >> (levels - level))
-            up = np.arange(symbols) >> (levels - level - 1) & 1
-            bits[part] -= np.log2(np.where(up, one[:, node], 1 - one[:, node]))
-    bits[:, -1] += np.log2(max(256 - len(seen), 1))
-    return Tree(code, (child * symbols).astype(np.int32), bits)
-
-
-def grown(found: DataFrame) -> list[Row]:
-    """The tree, packed, built in one task: the least share bounds what it reads, and the driver only passes the result on."""
-
-    def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = build(pd.concat([pd.DataFrame({c: np.zeros(0, np.int64) for c in ("depth", "context", "byte", "n")}), *frames]))
-        yield pd.DataFrame({"name": tree._fields, "data": [pa.compress(a.tobytes(), "zstd", asbytes=True) for a in tree],
-                            "size": [a.nbytes for a in tree], "kind": [a.dtype.str for a in tree], "width": [a.shape[-1] for a in tree]})
-
-    return found.repartition(1).mapInPandas(work, "name string, data binary, size long, kind string, width long").collect()
-
-
-def unpacked(rows: list[Row]) -> Tree:
-    parts = {r["name"]: np.frombuffer(pa.decompress(r["data"], r["size"], "zstd"), r["kind"]).reshape(-1, r["width"]) for r in rows}
-    return Tree(parts["code"][0], parts["child"], parts["bits"])
-
-
-def code_length(data: np.ndarray, offsets: np.ndarray, words: Words, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
-    """Bits and bytes of each text as coded, each byte in the longest context that the tree has."""
-    out, starts = stream(data, offsets, words)
-    symbols = tree.code[out]
-    longest = context = np.zeros(len(out), np.int64)
-    line, nowhere = tree.child.ravel(), tree.child.size - tree.child.shape[1]
-    for d in range(1, DEPTH + 1):
-        context = line[context + before(symbols, starts, d, tree.code[END])]
-        longest = np.where(context < nowhere, context, longest)
-    return np.add.reduceat(tree.bits.ravel()[longest + symbols], starts[:-1], dtype=float), np.diff(starts)
-
-
-def common_words(counts: Counts) -> tuple[np.ndarray, np.ndarray, int]:
-    """Fingerprints and counts of the most frequent words, and the count from which a word is one of them."""
-    words = counts.rows.where("kind = 1")
-    # Few words are frequent: one row for each different count, added up from the top.
-    steps = words.groupBy("n").count().select(
-        "n", F.sum("count").over(Window.orderBy(F.desc("n"))).alias("words")).where(F.col("words") <= COMMON_WORDS)
-    least = steps.agg(F.min("n")).first()[0] or 1 << 62
-    table = words.where(F.col("n") >= least).select("key", "n").toArrow()
-    keys = table["key"].to_numpy().view(np.uint64)
+    step = np.arange(len(seen).bit_length())
+    rest = len(step) - step
+
+    def decisions(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list, tuple]:
+        """The weighed nodes of contexts of two bytes and more, and where each sequence's decisions are among the deepest."""
+        key, n = rows["key"].to_numpy(), rows["n"].to_numpy()[:, None]
+        symbol = code[key & 255][:, None]
+        ones = symbol >> rest - 1 & 1
+        node, at = np.unique((key >> 8 << 8)[:, None] | (1 << step) - 1 + (symbol >> rest), return_inverse=True)
+        at = at.reshape(ones.shape)
+        sums = [np.bincount(at.ravel(), (n * x).ravel(), len(node)).astype(np.int64) for x in (1 - ones, ones)]
+        return at, ones, *weigh(node, *sums, None, range(DEPTH, 1, -1))
+
+    def climb(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in subtrees(frames):
+            yield pd.DataFrame(dict(zip(("node", "zeros", "ones", "below"), decisions(rows)[3], strict=True)))
+
+    root = F.shiftright("key", 8).bitwiseAND(0xFFFF).alias("root")
+    dealt = counted.select("key", "n", root).repartition("root").sortWithinPartitions("root")
+    # At most 255 decisions after each of 256 bytes.
+    top = dealt.mapInPandas(climb, "node long, zeros long, ones long, below double").groupBy("node").agg(
+        *[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).orderBy("node").toArrow()
+    nodes, *sums = (c.to_numpy() for c in top.columns)
+    levels, (first, *_) = weigh(nodes, *sums, range(1, -1, -1))
+    sent = counted.sparkSession.sparkContext.broadcast((nodes, *mixed(levels, np.zeros(len(first)), np.ones(len(first)))))
+
+    def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nodes, chance, left = sent.value
+        for rows in subtrees(frames):
+            at, ones, levels, (first, *_) = decisions(rows)
+            place = np.searchsorted(nodes, first)
+            one = np.clip(mixed(levels, chance[place], left[place])[0], 1e-9, 1 - 1e-9)[at]
+            bits = -np.log2(np.where(ones, one, 1 - one)).sum(1)
+            bits[code[rows["key"] & 255] == len(seen)] += np.log2(max(256 - len(seen), 1))
+            yield pd.DataFrame({"key": rows["key"], "n": rows["n"], "bits": bits})
+
+    return dealt.mapInPandas(spell, "key long, n long, bits double")
+
+
+def least_common(rows: DataFrame, most: int) -> int:
+    """The count from which on a key of ``rows`` is one of the ``most`` most frequent."""
+    # Few keys are frequent: one row for each different count, added up from the top.
+    steps = rows.groupBy("n").count().select(
+        "n", F.sum("count").over(Window.orderBy(F.desc("n"))).alias("keys")).where(F.col("keys") <= most)
+    return steps.agg(F.min("n")).first()[0] or 1 << 62
+
+
+def looked_for(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of ``rows`` in order, spread evenly, and the value of each."""
+    table = rows.select("key", value).toArrow()
+    keys = mix(table["key"].to_numpy().view(np.uint64))
     order = np.argsort(keys)
-    return keys[order], table["n"].to_numpy()[order], least
+    return keys[order], table[value].to_numpy()[order]
 
 
-def measure(texts: pa.Array, tree: Tree, common: Places, times: np.ndarray, end: float) -> list[dict]:
-    """What a task can say of each text, and its words that are not common, to be joined with their counts."""
+def measure(texts: pa.Array, common: Places, bits: np.ndarray, words_: Places, times: np.ndarray, end: float) -> list[dict]:
+    """What a task can say of each text, and its words and byte sequences that are not common, to be joined."""
     data, offsets = raw(texts)
     words = split(data, offsets)
-    bits, size = code_length(data, offsets, words, tree)
-    owner, at = words.owner(), common.find(words.hash)
+    gram, starts = grams(data, offsets, words)
+    at = common.find(mix(gram))
+    cost = np.add.reduceat(np.where(at >= 0, np.append(bits, 0)[at], 0), starts[:-1], dtype=float)
+    missing = np.flatnonzero(at < 0)
+    others, parts = gram[missing].view(np.int64), np.searchsorted(missing, starts)
+    owner, at = words.owner(), words_.find(mix(words.hash))
     known = at >= 0
     logs = np.bincount(owner[known], np.log10(times[at[known]] + 1.0), len(texts))
     hits = np.bincount(owner[known], minlength=len(texts))
     n, rare = np.diff(words.first), words.hash.view(np.int64)[~known]
     cuts = np.searchsorted(owner[~known], np.arange(len(texts) + 1))
-    return [{"n_tokens": int(n[i]) + 1, "n_known": int(hits[i]) + (end > 0), "logs": float(logs[i] + end), "bits": float(bits[i]),
-             "bytes": int(size[i]), "rare": rare[cuts[i] : cuts[i + 1]]} for i in range(len(texts))]
+    return [{"n_tokens": int(n[i]) + 1, "n_known": int(hits[i]) + (end > 0), "logs": float(logs[i] + end), "bits": float(cost[i]),
+             "bytes": int(starts[i + 1] - starts[i]), "words": rare[cuts[i] : cuts[i + 1]],
+             "grams": others[parts[i] : parts[i + 1]]} for i in range(len(texts))]
 
 
 def score_texts(docs: DataFrame, counts: Counts, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -293,29 +279,44 @@ def score_texts(docs: DataFrame, counts: Counts, doc_id: str = "doc_id", text: s
     counted, every byte costs about eight bits and no word is known.
     """
     spark = docs.sparkSession
-    common, times, least = common_words(counts)
-    ends = counts.rows.where((F.col("kind") == 0) & (F.col("key").bitwiseAND(255) == END)).agg(F.sum("n")).first()[0] or 0
-    sent = spark.sparkContext.broadcast((grown(contexts(counts)), common, times, float(np.log10(ends + 1))))
+    counted, words = (counts.rows.where(F.col("kind") == k).select("key", "n") for k in (0, 1))
+    least, least_gram = least_common(words, COMMON_WORDS), least_common(counted, COMMON_GRAMS)
+    ends = counted.where(F.col("key").bitwiseAND(255) == END).agg(F.sum("n")).first()[0] or 0
+    sent = spark.sparkContext.broadcast((*looked_for(costs(counted).where(F.col("n") >= least_gram), "bits"),
+                                         *looked_for(words.where(F.col("n") >= least), "n"), float(np.log10(ends + 1))))
 
     def function():
-        tree, common, times, end = sent.value
-        return partial(measure, tree=unpacked(tree), common=places(common), times=times, end=end)
+        common, bits, known, times, end = sent.value
+        return partial(measure, common=places(common), bits=bits, words_=places(known), times=times, end=end)
 
-    kind = "struct<n_tokens: long, n_known: long, logs: double, bits: double, bytes: long, rare: array<long>>"
+    kind = "struct<n_tokens: long, n_known: long, logs: double, bits: double, bytes: long, words: array<long>, grams: array<long>>"
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("print"))
-    told = annotate(rows, F.col("text"), "told", kind, function, ["doc_id", "print"])
-    # One row for the document itself, without a word, and one for each rare word.
-    each = told.select("doc_id", "print", F.posexplode(F.concat(F.array(F.col("print")), "told.rare")).alias("i", "key"),
-                       F.struct("told.n_tokens", "told.n_known", "told.logs", "told.bits", "told.bytes").alias("own"))
-    each = each.select("doc_id", "print", "key", (F.col("i") > 0).alias("word"), F.when(F.col("i") == 0, F.col("own")).alias("own"))
-    rare = counts.rows.where((F.col("kind") == 1) & (F.col("n") < least)).select("key", "n")
-    known = F.col("word") & F.col("n").isNotNull()
-    sums = each.join(rare, "key", "left").groupBy("doc_id", "print").agg(
-        F.max("own").alias("own"), F.count("own").alias("rows"),
-        F.sum(known.cast("long")).alias("known"), F.sum(F.when(known, F.log10(F.col("n") + 1)).otherwise(0.0)).alias("logs"))
-    size = float(np.log10(counts.tokens + counts.distinct + 1))
+    told, store = annotate(rows, F.col("text"), "told", kind, function, ["doc_id", "print"]), job_dir(spark, "likelihood")
+    told.write.parquet(store)
+    told = spark.read.schema(told.schema).parquet(store)
+
+    # Sequences that were never counted have a cost too.
+    asked = told.select(F.explode("told.grams").alias("key"), F.lit(0).cast("long").alias("n")).distinct()
+    cost = costs(counted.union(asked).groupBy("key").agg(F.sum("n").alias("n"))).where(F.col("n") < least_gram)
+    rare = words.where(F.col("n") < least).select(F.lit(1).alias("kind"), "key", F.log10(F.col("n") + 1).alias("value")).union(
+        cost.select(F.lit(0), "key", "bits"))
+
+    # One row for the document itself, and one for each rare word and sequence.
+    def keys(kind: int, values: Column) -> Column:
+        return F.transform(values, lambda k: F.struct(F.lit(kind).alias("kind"), k.alias("key")))
+
+    each = told.select("doc_id", "print", F.struct("told.n_tokens", "told.n_known", "told.logs", "told.bits", "told.bytes").alias("own"),
+                       F.inline(F.concat(keys(2, F.array("print")), keys(1, F.col("told.words")), keys(0, F.col("told.grams")))))
+    each = each.withColumn("own", F.when(F.col("kind") == 2, F.col("own")))
+
+    def total(kind: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("value"))), F.lit(0.0))
+
+    sums = each.join(rare, ["kind", "key"], "left").groupBy("doc_id", "print").agg(
+        F.max("own").alias("own"), F.count("own").alias("rows"), total(1).alias("logs"), total(0).alias("bits"),
+        F.count(F.when(F.col("kind") == 1, F.col("value"))).alias("known"))
+    size, bits = float(np.log10(counts.tokens + counts.distinct + 1)), F.col("own.bits") + F.col("bits") / F.col("rows")
     return sums.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows")))).select(
         "doc_id", "own.n_tokens", (F.col("own.n_known") + F.col("known") / F.col("rows")).cast("long").alias("n_known"),
         (F.col("own.logs") + F.col("logs") / F.col("rows") - F.col("own.n_tokens") * size).alias("base_score"),
-        (-F.col("own.bits") * float(np.log10(2))).alias("score"), (F.col("own.bits") / F.col("own.bytes")).alias("bits_per_byte"))
-
+        (-bits * float(np.log10(2))).alias("score"), (bits / F.col("own.bytes")).alias("bits_per_byte"))
