@@ -4,12 +4,13 @@ Pages of one host come from one template. A few pages of each host are aligned
 by simple tree matching: nodes whose text never changes are template, nodes
 whose text varies are slots. The host's wrapper is the path to the container
 that holds most of the varying text once menus, adverts and the like are set
-aside. Every page is then read from that container.
+aside. Every page is then read from that container, without its template nodes.
 """
 
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -91,6 +92,13 @@ class Slot:
         self.name, self.aside = node.name, node.aside
         self.texts, self.below = [own_text(node)], [Slot(c) for c in node.children()]
 
+    def fixed(self, pages: int) -> list[str]:
+        """Texts that are the same on all pages, here and below, without what is set aside."""
+        if self.aside:
+            return []
+        own = self.texts[:1] if self.texts[0] and len(self.texts) == pages > 1 and len(set(self.texts)) == 1 else []
+        return own + [t for s in self.below for t in s.fixed(pages)]
+
     def varying(self) -> int:
         """Words of texts that differ from page to page, here and below, without what is set aside."""
         if self.aside:
@@ -100,7 +108,24 @@ class Slot:
 
 
 def own_text(node: Node) -> str:
-    return " ".join(" ".join(p for p in node.parts if isinstance(p, str)).split())
+    """The text of a block with the inline elements in it, without the blocks in it; inline elements have none of their own."""
+
+    def flow(part: Node) -> str:
+        return "".join(p if isinstance(p, str) else flow(p) if p.name[0] in INLINE and not p.aside and p.parts else " "
+                       for p in part.parts)
+
+    return "" if node.name[0] in INLINE else " ".join(flow(node).split())
+
+
+def mark(text: str) -> str:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
+
+def template(slots: list[Slot], pages: int) -> str:
+    """Marks of the texts that all pages share. Pages that share most of their text are versions of one and keep it all."""
+    fixed = [t for s in slots for t in s.fixed(pages)]
+    few = pages * sum(len(t.split()) for t in fixed) < sum(s.varying() for s in slots)
+    return " ".join(sorted({mark(t) for t in fixed})) if few else ""
 
 
 def matched(slots: list[Slot], nodes: list[Node]) -> tuple[int, list[tuple[int, int]]]:
@@ -142,26 +167,33 @@ def align(slot: Slot, node: Node) -> None:
 
 def main_path(slot: Slot) -> list[tuple[str, str]]:
     """Names on the way down to the container with most of the varying text."""
-    path, total = [], slot.varying()
+    return [s.name for s in main_slots(slot)[1:]]
+
+
+def main_slots(slot: Slot) -> list[Slot]:
+    path, total = [slot], slot.varying()
     while slot.name[0] not in ("article", "main"):
         inner = [s for s in slot.below if s.name[0] in CONTAINERS and 2 * s.varying() > total]
         if not inner or not total:
             break
         slot, total = inner[0], inner[0].varying()
-        path.append(slot.name)
+        path.append(slot)
     return path
 
 
 def wrapper(pages: list[str]) -> str:
-    """The wrapper of a host, a line for each step: the element and its class, id and role."""
+    """The wrapper of a host: marks of its template texts, and each step as the element and its class, id and role."""
     tree = Slot(Reader(pages[0]).root)
     for html in pages[1:]:
         align(tree, Reader(html).root)
-    return "\t".join(f"{tag} {' '.join(names.split())}" for tag, names in main_path(tree))
+    path = main_slots(tree)
+    return "\t".join([template(path[-1:], len(pages)), *(f"{s.name[0]} {' '.join(s.name[1].split())}" for s in path[1:])])
 
 
 def main_text(html: str, steps: str) -> str:
     """The page's blocks inside the wrapper's container, one a line; a page without it shows its own main container."""
+    marks, _, steps = steps.partition("\t")
+    known = set(marks.split())
     root = node = Reader(html).root
     for step in steps.split("\t") if steps else []:
         node = next((c for c in node.children() if f"{c.name[0]} {' '.join(c.name[1].split())}" == step), None)
@@ -173,21 +205,25 @@ def main_text(html: str, steps: str) -> str:
             node = next(c for c in node.children() if c.name == name)
     blocks: list[list[str]] = [[]]
 
-    def read(part: Node) -> None:
+    def read(part: Node, left_out: bool) -> None:
         for p in part.parts:
             if isinstance(p, str):
-                blocks[-1].append(p)
+                if not left_out:
+                    blocks[-1].append(p)
             elif p.name[0] == "br":
                 blocks[-1].append(" ")
             elif not p.aside:
                 inline = p.name[0] in INLINE
                 if not inline:
                     blocks.append([])
-                read(p)
+                read(p, left_out if inline else fixed(p))
                 if not inline:
                     blocks.append([])
 
-    read(node)
+    def fixed(part: Node) -> bool:
+        return bool(known) and mark(own_text(part)) in known
+
+    read(node, fixed(node))
     return "\n".join(b for b in (" ".join("".join(x).split()) for x in blocks) if b)
 
 
@@ -218,8 +254,8 @@ def extract(pages: DataFrame, carry: list[str], page_id: str = "page_id", url: s
     sample = rows.select("id", "host", "html").join(stored(chosen, "chosen"), "id", "left_semi")
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
-        once = group.drop_duplicates("html").sort_values("id")
-        return pd.DataFrame({"host": [once["host"].iloc[0]], "wrapper": [wrapper(list(once["html"]))]})
+        once = group[group["html"].str.strip() != ""].drop_duplicates("html").sort_values("id")
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [wrapper(list(once["html"])) if len(once) else ""]})
 
     wrappers = stored(sample.groupBy("host").applyInPandas(learn, "host string, wrapper string"), "wrappers")
     both = F.concat(F.coalesce("wrapper", F.lit("")), F.lit("\n"), F.coalesce("html", F.lit("")))
