@@ -2,9 +2,10 @@
 
 Pages of one host come from one template. A few pages of each host are aligned
 by simple tree matching: nodes whose text never changes are template, nodes
-whose text varies are slots. The host's wrapper is the path to the container
-that holds most of the varying text once menus, adverts and the like are set
-aside. Every page is then read from that container, without its template nodes.
+whose text varies are slots. The host's wrapper says whether the articles that
+its pages declare hold most of the varying text, once menus, adverts and the
+like are set aside, and which texts are template. Every page is then read from
+its articles, or else as a whole, without template nodes.
 """
 
 from __future__ import annotations
@@ -165,44 +166,33 @@ def align(slot: Slot, node: Node) -> None:
     slot.below = merged + slot.below[taken:]
 
 
-def main_path(slot: Slot) -> list[tuple[str, str]]:
-    """Names on the way down to the container with most of the varying text."""
-    return [s.name for s in main_slots(slot)[1:]]
+def declared(part: Slot | Node) -> list:
+    """The outermost elements that a page itself calls its main content."""
+    if part.aside or part.name[0] in ("article", "main"):
+        return [] if part.aside else [part]
+    return [d for p in (part.below if isinstance(part, Slot) else part.children()) for d in declared(p)]
 
 
-def main_slots(slot: Slot) -> list[Slot]:
-    path, total = [slot], slot.varying()
-    while slot.name[0] not in ("article", "main"):
-        inner = [s for s in slot.below if s.name[0] in CONTAINERS and 2 * s.varying() > total]
-        if not inner or not total:
-            break
-        slot, total = inner[0], inner[0].varying()
-        path.append(slot)
-    return path
+def main_slots(root: Slot) -> list[Slot]:
+    """What is declared as main content if it holds most of the varying text, or else the whole page."""
+    found = declared(root)
+    return found if 2 * sum(s.varying() for s in found) > root.varying() else [root]
 
 
 def wrapper(pages: list[str]) -> str:
-    """The wrapper of a host: marks of its template texts, and each step as the element and its class, id and role."""
+    """The wrapper of a host: whether to read declared content or the whole page, and marks of the template texts in it."""
     tree = Slot(Reader(pages[0]).root)
     for html in pages[1:]:
         align(tree, Reader(html).root)
-    path = main_slots(tree)
-    return "\t".join([template(path[-1:], len(pages)), *(f"{s.name[0]} {' '.join(s.name[1].split())}" for s in path[1:])])
+    slots = main_slots(tree)
+    return f"{'page' if slots == [tree] else 'declared'}\t{template(slots, len(pages))}"
 
 
 def main_text(html: str, steps: str) -> str:
-    """The page's blocks inside the wrapper's container, one a line; a page without it shows its own main container."""
-    marks, _, steps = steps.partition("\t")
+    """The page's blocks that the wrapper keeps, one a line; a page without declared content is read as a whole."""
+    root = Reader(html).root
+    scope, _, marks = (steps or wrapper([html])).partition("\t")
     known = set(marks.split())
-    root = node = Reader(html).root
-    for step in steps.split("\t") if steps else []:
-        node = next((c for c in node.children() if f"{c.name[0]} {' '.join(c.name[1].split())}" == step), None)
-        if node is None:
-            break
-    if node is None or node is root:
-        node = root
-        for name in main_path(Slot(root)):
-            node = next(c for c in node.children() if c.name == name)
     blocks: list[list[str]] = [[]]
 
     def read(part: Node, left_out: bool) -> None:
@@ -223,7 +213,9 @@ def main_text(html: str, steps: str) -> str:
     def fixed(part: Node) -> bool:
         return bool(known) and mark(own_text(part)) in known
 
-    read(node, fixed(node))
+    for node in scope == "declared" and declared(root) or [root]:
+        blocks.append([])
+        read(node, fixed(node))
     return "\n".join(b for b in (" ".join("".join(x).split()) for x in blocks) if b)
 
 
