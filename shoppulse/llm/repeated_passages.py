@@ -1,8 +1,10 @@
 """Remove passages that repeat within and across documents.
 
-Every run of several consecutive sentences is hashed. A run that occurs again,
-in the same or another document, loses all its sentences except where it
-comes first.
+Texts are cut into sentences, and longer sentences into pieces at words that
+their near neighbours alone decide on. Every run of several consecutive pieces
+is hashed. A run that occurs again, in the same or another document, loses all
+its pieces except where it comes first. Any 50 consecutive words hold a run
+that is cut alike wherever they stand.
 """
 
 from __future__ import annotations
@@ -16,20 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse.llm.batches import annotate, raw, slices
+from shoppulse.llm.similar_documents import marked, marks
 from shoppulse.llm.words import mix, powers, split
+from shoppulse.settings import job_dir
 
-# A run has at least so many sentences and words.
+# A run has at least so many pieces and words.
 SENTENCES = 3
 WORDS = 20
-# Longer sentences are cut after words chosen by their own hash, so that copies are cut alike,
-# and after every eighth time that a word follows itself.
-LONG_SENTENCE = 16
+# Of so many consecutive words at least one ends a piece: the last of a sentence or else that with the smallest hash.
+# The words up to the first and from the last cut that a passage shares with its copies are then at most 2 * PIECE - 1 each.
+PIECE = 8
 STOPS = np.zeros(256, bool)
 STOPS[np.frombuffer(b".!?", np.uint8)] = True
 
 
 def sentence_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprint, text, and first and last byte of the shortest runs from each sentence on and up to each sentence."""
+    """Fingerprint, text, and first and last byte of the shortest runs from each piece on and up to each piece."""
     data, offsets = raw(texts)
     words = split(data, offsets)
     n, owner = len(words.hash), words.owner()
@@ -39,12 +43,9 @@ def sentence_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     last = np.append(owner[1:] != owner[:-1], True)
     last[:-1] |= lines[words.start[1:]] != lines[words.end[:-1]]
     last |= STOPS[data[words.end - 1]]
-    number = np.cumsum(last) - last
-    long = np.bincount(number)[number] > LONG_SENTENCE
-    same = np.append(False, words.hash[1:] == words.hash[:-1])
-    chosen = ~same & (words.hash % np.uint64(8) == 0)
-    turn = np.arange(n) - np.maximum.accumulate(np.where(same, 0, np.arange(n)))
-    last |= long & (chosen | (turn % 8 == 7))
+    if n >= PIECE:
+        order = np.where(last, np.uint64(0), words.hash | np.uint64(1))
+        last[np.lib.stride_tricks.sliding_window_view(order, PIECE).argmin(1) + np.arange(n - PIECE + 1)] = True
 
     end = np.flatnonzero(last) + 1
     start = np.append(0, end[:-1])
@@ -91,20 +92,32 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     schema = T.StructType([T.StructField("run", T.LongType()), rows.schema["id"],
                            T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                run, n = np.unique(sentence_runs(part.column(0))[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(n)], ["run", "n"])
+
+    # Runs take more room than the texts, so only those that occur again, and perhaps a few others, get their place.
+    counted = rows.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    sent = docs.sparkSession.sparkContext.broadcast(marks(counted.where("n > 1").select("run")))
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 run, of, start, end = sentence_runs(part.column(1))
+                again = marked(run, sent.value)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(run.view(np.int64)), part.column(0).take(pa.array(of)), pa.array(start, pa.int32()),
-                     pa.array(end, pa.int32())], ["run", "id", "start", "end"])
+                    [pa.array(run[again].view(np.int64)), part.column(0).take(pa.array(of[again])),
+                     pa.array(start[again], pa.int32()), pa.array(end[again], pa.int32())], ["run", "id", "start", "end"])
 
-    # Runs take more room than the texts, so both sides of the join make them anew instead of storing them.
-    runs = rows.mapInArrow(work, schema)
+    store = job_dir(docs.sparkSession, "repeats")
+    rows.mapInArrow(work, schema).write.parquet(store)
+    runs = docs.sparkSession.read.schema(schema).parquet(store)
     place = F.struct("id", "start")
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     again = runs.join(first.select("run", "first"), "run").where(place != F.col("first"))
-    # A document has no more spans than twice its own sentences.
+    # A document has no more spans than twice its own pieces.
     return again.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
