@@ -2,8 +2,8 @@
 
 The rules report assignments to words such as password, access key ids and long
 hexadecimal strings. Every other long run of key characters is a candidate. A
-network reads its characters and those around it; it is trained on the rules'
-own findings against the remaining candidates of a sample of documents, and
+network reads its characters and those around it, in a window that slides over
+the whole run, and the highest score counts; it is trained on the rules' own findings against the remaining candidates of a sample of documents, and
 its threshold keeps a set share of known findings that it has not seen.
 """
 
@@ -24,11 +24,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 KEYWORDS = ("passw", "secret", "token", "api")
 KEY_BYTES = np.zeros(256, bool)
 KEY_BYTES[np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", np.uint8)] = True
 LEAST_RUN = 16
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_RUN)
 KINDS = ("assign", "access", "hex", "model")
 
 # Documents, chosen by a hash of their id, whose findings and candidates train the network.
@@ -38,6 +38,8 @@ RECALL = 0.98
 
 BEFORE, LENGTH, AFTER = 16, 40, 8
 SPAN = BEFORE + LENGTH + AFTER
+# Places of a long candidate that are scored at once.
+PLACES = 1 << 14
 KERNEL, FILTERS = 5, 24
 # Character classes that the network reads: letters by case, hex letters apart, digits, and signs.
 GROUPS = ["ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "abcdef", "ghjkmpqvwxyz", "iloru", "nst", "0123456789", " ", "\n", "_", "-",
@@ -67,17 +69,20 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidates(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Long runs of key characters with both letters and digits that no known span touches."""
+    """Long runs of key characters that no known span touches."""
     found = [m.span() for m in CANDIDATE.finditer(text)]
-    found = [(a, b) for a, b in found if re.search("[0-9]", text[a:b]) and re.search("[A-Za-z]", text[a:b])]
     return [(a, b) for a, b in found if not any(a < e and s < b for s, e, _ in known)]
 
 
 def window(text: str, start: int, end: int) -> np.ndarray:
-    """The character classes before, in and after a candidate; absent places are 0."""
-    parts = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start:end][:LENGTH].ljust(LENGTH, "\0")
-    parts += text[end : end + AFTER].ljust(AFTER, "\0")
-    codes = np.frombuffer(parts.encode("utf-32-le", "surrogatepass"), np.uint32)
+    """The character classes before, in and after the first LENGTH characters of a candidate; absent places are 0."""
+    end = min(end, start + LENGTH)
+    return classes(text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start:end].ljust(LENGTH, "\0")
+                   + text[end : end + AFTER].ljust(AFTER, "\0"))
+
+
+def classes(text: str) -> np.ndarray:
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     return np.where(codes == 0, 0, GROUP[np.minimum(codes, 127)])
 
 
@@ -92,6 +97,18 @@ def logits(windows: np.ndarray, net: Network) -> np.ndarray:
     return np.column_stack([active.max(1), active.mean(1)]) @ net.out + net.shift
 
 
+def highest(text: str, start: int, end: int, net: Network) -> float:
+    """The highest score of all windows in a candidate longer than one."""
+    kernel, best = net.kernel.reshape(KERNEL, INPUTS, -1), -np.inf
+    for at in range(start, end - LENGTH + 1, PLACES):
+        stop = min(at + PLACES - 1, end - LENGTH) + LENGTH + AFTER
+        read = classes(text[max(0, at - BEFORE) : at].rjust(BEFORE, "\0") + text[at:stop].ljust(stop - at, "\0"))
+        active = np.maximum(sum(kernel[i, read[i : len(read) - KERNEL + 1 + i]] for i in range(KERNEL)) + net.bias, 0)
+        each = np.lib.stride_tricks.sliding_window_view(active, SPAN - KERNEL + 1, axis=0)
+        best = max(best, float((np.column_stack([each.max(2), each.mean(2)]) @ net.out + net.shift).max()))
+    return best
+
+
 def train(windows: np.ndarray, labels: np.ndarray, rounds: int = 12, seed: int = 5) -> Network:
     """Fit the network by Adam, then move its output so that RECALL of held-out findings score above 0."""
     chance = np.random.default_rng(seed)
@@ -143,7 +160,8 @@ def examples(text: str) -> Iterator[tuple[int, np.ndarray]]:
                 # The same value in capitals is as secret.
                 yield 1, window(text[:value] + text[value:end].upper() + text[end:], value, end)
     for start, end in candidates(text, known):
-        yield 0, window(text, start, end)
+        for at in range(start, max(start, end - LENGTH) + 1, LENGTH):
+            yield 0, window(text, at, end)
     for m in list(re.finditer(r"\S{8,}", text))[:3]:
         if not any(m.start() < e and s < m.end() for s, e, _ in known):
             yield 0, window(text, *m.span())
@@ -188,6 +206,7 @@ def scan(texts: pa.Array, net: Network | None) -> list[list[dict]]:
             rest = candidates(text, spans) if net else []
             if rest:
                 scores = logits(np.array([window(text, a, b) for a, b in rest]), net)
+                scores = [highest(text, a, b, net) if b - a > LENGTH else s for (a, b), s in zip(rest, scores, strict=True)]
                 spans += [(a, b, "model") for (a, b), s in zip(rest, scores, strict=True) if s >= net.threshold[0]]
         elif any(k in (lower := text.lower()) for k in KEYWORDS) and ("=" in lower or ":" in lower):
             spans = rule_spans(text)
