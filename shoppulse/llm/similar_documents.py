@@ -246,11 +246,17 @@ def asked(meetings: DataFrame, sizes: DataFrame, groups: DataFrame) -> DataFrame
     """print and group of the documents that share enough rare shingles with a group to be similar to a member.
 
     ``meetings``: shingle, print, group; ``groups``: group and the low and high
-    size of its members. Of the sizes that could match, the ends need least.
+    size of its members. Of the sizes that could match, one of the ends needs
+    least before rounding, and any need is more than that.
     """
     low = F.greatest("low", F.ceil(F.col("size") * SHARE / 100))
     high = F.least("high", F.floor(F.col("size") * 100 / SHARE))
-    need = F.least(rare_needed(F.col("size"), F.col("low")), rare_needed(F.col("size"), F.col("high")))
+
+    def unrounded(other: str) -> Column:
+        return (F.col("size") + F.col(other)) * SHARE * 100 - F.greatest("size", other) * SHARE * (100 + SHARE)
+
+    least = F.floor(F.least(unrounded("low"), unrounded("high")) / (100 * (100 + SHARE))) + 1
+    need = F.when(F.col("low") == F.col("high"), rare_needed(F.col("size"), F.col("low"))).otherwise(least)
     shares = meetings.groupBy("print", "group").agg(F.count(F.lit(1)).alias("shares"))
     return (shares.join(sizes.select("print", "size"), "print").join(groups, "group")
             .withColumns({"low": low, "high": high}).where("low <= high").where(F.col("shares") >= need).select("print", "group"))
