@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.llm import (
+    collocations,
     decontaminate,
     exact_dedup,
     language_model,
@@ -22,7 +23,9 @@ from shoppulse.llm import (
     repeated_passages,
     secret_scan,
     similar_documents,
+    simhash,
     token_totals,
+    whitening,
 )
 from shoppulse.settings import job_dir
 
@@ -116,3 +119,18 @@ def article_text(spark: SparkSession, base: str) -> DataFrame:
     """The main text of each web page."""
     text = page_text.extract(table(spark, base, "pages"), ["page_id", "url"])
     return text.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words most belong together."""
+    return collocations.collocations(table(spark, base, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Each embedding along the directions of most variance, scaled to variance one."""
+    return whitening.whiten(table(spark, base, "embeddings"))
+
+
+def near_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """The SimHash fingerprint of each document, and which documents hang together by near ones."""
+    return simhash.near_copies(table(spark, base, "documents"))
