@@ -10,7 +10,7 @@ bidiagonal matrix with the singular values of X.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,8 @@ COMPONENTS = 32
 GRID = 64
 # Numbers packed into one block at least, where a task has so many.
 BLOCK = 1 << 20
+# So many tasks at most work through the blocks.
+TASKS = 4096
 # An entry beyond this on the grid is no exact double and counts as not finite.
 LARGEST = 1 << 52
 
@@ -64,13 +66,6 @@ def opened(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
         yield data[start:end].view(f"i{size}").reshape(-1, width)
 
 
-def summed(parts: DataFrame, kind: str) -> np.ndarray:
-    """The element-wise sum of the arrays in the one column of ``parts``."""
-    rows = parts.select(F.posexplode(parts.columns[0]).alias("at", "value")).groupBy("at").agg(
-        F.sum(F.col("value").cast(kind)).alias("value")).collect()
-    return np.array([r.value for r in sorted(rows)])
-
-
 def pack(vectors: DataFrame, width: int, path: str) -> DataFrame:
     """size, rows: the vectors that count in blocks of ``size``-byte numbers, written once."""
 
@@ -94,33 +89,25 @@ def pack(vectors: DataFrame, width: int, path: str) -> DataFrame:
     return vectors.sparkSession.read.schema("size int, rows binary").parquet(path)
 
 
-def over_blocks(blocks: DataFrame, width: int, each) -> DataFrame:
-    """One array per task: the sum of ``each(rows)`` over its blocks."""
+def summed(blocks: DataFrame, width: int, each: Callable[[np.ndarray], np.ndarray], exact: bool = False) -> np.ndarray:
+    """The sum of ``each(rows)`` over all blocks; with ``exact``, of whole numbers without a limit.
+
+    A task sends one sum of its blocks, and TASKS of them work at most, so the
+    driver adds up few short vectors whatever the number of rows.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             for rows in opened(batch, width):
-                made = each(rows)
+                made = each(rows).astype(object if exact else float)
                 total = made if total is None else total + made
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.from_numpy_dtype(total.dtype)))], ["sums"])
-
-    return blocks.mapInArrow(work, "sums array<double>")
-
+            values = [str(t) for t in total] if exact else total.tolist()
+            yield pa.RecordBatch.from_arrays([pa.array([values])], ["sums"])
 
-def counted(blocks: DataFrame, width: int) -> tuple[int, np.ndarray]:
-    """The number of vectors and their exact sums."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in opened(batch, width):
-                # Parts of the rows whose sums fit 64 bits.
-                for some in np.array_split(rows, -(-len(rows) // 1024)):
-                    yield pa.RecordBatch.from_arrays([pa.array([[len(some), *some.sum(0, np.int64).tolist()]], pa.list_(pa.int64()))], ["sums"])
-
-    total = summed(blocks.mapInArrow(work, "sums array<long>"), "decimal(38, 0)")
-    return (int(total[0]), np.array([int(t) for t in total[1:]], object)) if len(total) else (0, np.zeros(width, object))
+    parts = blocks.coalesce(TASKS).mapInArrow(work, "sums array<string>" if exact else "sums array<double>").collect()
+    return sum(np.array([int(t) for t in r.sums] if exact else r.sums, object if exact else float) for r in parts)
 
 
 def bidiagonalise(product, width: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +172,13 @@ def bidiagonalise(product, width: int, wanted: int) -> tuple[np.ndarray, np.ndar
 
 def fit(blocks: DataFrame, width: int, components: int = COMPONENTS) -> Fit:
     """The directions of most variance of the packed vectors; those without any variance are left out."""
-    n, total = counted(blocks, width)
+    # Vectors are whole numbers below 2^52, so the sums of 1024 fit 64 bits.
+    def count(rows: np.ndarray) -> np.ndarray:
+        some = np.array_split(rows, -(-len(rows) // 1024))
+        return np.append(sum(part.sum(0, np.int64).astype(object) for part in some), len(rows))
+
+    *total, n = summed(blocks, width, count, exact=True) if not blocks.isEmpty() else [0] * (width + 1)
+    total = np.array(total, object)
     if not n or not width:
         return Fit(n, total, np.zeros((width, 0)), np.zeros(0), 0.0)
     mean = np.array([float(t / n) for t in total])
@@ -195,9 +188,9 @@ def fit(blocks: DataFrame, width: int, components: int = COMPONENTS) -> Fit:
             rows = rows - mean
             return (rows @ v) @ rows
 
-        return summed(over_blocks(blocks, width, each), "double")
+        return summed(blocks, width, each)
 
-    trace = float(summed(over_blocks(blocks, width, lambda rows: ((rows - mean) ** 2).sum(0)), "double").sum()) / n
+    trace = float(summed(blocks, width, lambda rows: ((rows - mean) ** 2).sum(0)).sum()) / n
     if not trace:
         return Fit(n, total, np.zeros((width, 0)), np.zeros(0), 0.0)
     right, matrix = bidiagonalise(product, width, min(components, width))
@@ -216,7 +209,7 @@ def identity_error(blocks: DataFrame, width: int, model: Fit) -> float:
         white = np.column_stack([(rows - mean) @ turn, np.ones(len(rows))])
         return (white.T @ white).ravel()
 
-    products = summed(over_blocks(blocks, width, each), "double").reshape(many + 1, many + 1) / model.n
+    products = summed(blocks, width, each).reshape(many + 1, many + 1) / model.n
     middle = products[-1, :-1]
     return float(np.abs(products[:-1, :-1] - np.outer(middle, middle) - np.eye(many)).max())
 
