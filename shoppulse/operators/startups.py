@@ -58,3 +58,16 @@ def events(posts: DataFrame, tz: str = LOCAL_TZ, keep=("request_id",)) -> DataFr
         *[json_int("v", c).alias(c) for c in ("pgid", "npgid", "itemid")],
         "logdate", "loghour", "ts",
     )
+
+
+def logs_of_devices(posts: DataFrame, tz: str = LOCAL_TZ, need_device: bool = True) -> DataFrame:
+    """Startups and events in one parse: request_id, startup (boolean), mid, uid, evid, npgid, logdate, ts, replays included.
+
+    Startups without a device are left out, and with ``need_device`` events without one too.
+    """
+    typed = _typed(posts, tz).where("log_type is not null").withColumn("startup", F.col("log_type") == STARTUP)
+    good_mid = F.coalesce((json_type("v", "mid") == "STRING") & (json_text("v", "mid") != ""), F.lit(False))
+    rows = typed.where(~F.col("startup") | good_mid).select(
+        "request_id", "startup", *[written_text("log", "v", c).alias(c) for c in ("mid", "uid", "evid")],
+        json_int("v", "npgid").alias("npgid"), "logdate", "ts")
+    return rows.where("mid <> ''") if need_device else rows

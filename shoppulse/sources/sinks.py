@@ -14,18 +14,19 @@ from pyspark.sql.types import StructType
 from shoppulse.settings import state_root
 
 
-def _located(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
+    """The file system of a path or URL, and the path as that system takes it."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    store, place = _located(spark, path)
+    store, place = located(spark, path)
     return store.exists(place)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    store, place = _located(spark, path)
+    store, place = located(spark, path)
     return store.exists(place) and store.getFileStatus(place).isFile()
 
 
