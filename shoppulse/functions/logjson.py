@@ -46,13 +46,6 @@ def json_text(v, name: str) -> Column:
     return F.try_variant_get(_col(v), f"$.{name}", "string")
 
 
-def written_text(text, v, name: str) -> Column:
-    """A field as text like ``json_text``, but fractions and very long numbers as they are written in the log ``text``."""
-    kind = json_type(v, name)
-    return F.when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), F.get_json_object(_col(text), f"$.{name}")).otherwise(
-        json_text(v, name))
-
-
 def json_int(v, name: str) -> Column:
     """A field as INT when it is a JSON integer in range; null otherwise (also for quoted numbers)."""
     return F.when(json_type(v, name).isin(_INTEGRAL), F.try_variant_get(_col(v), f"$.{name}", "int"))

@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from shoppulse.operators import activity as act
 from shoppulse.operators import dedup
-from shoppulse.operators.startups import startups, startups_without_device
+from shoppulse.operators.startups import startup_logs, startups, with_device, without_device
 from shoppulse.schemas import DAU_COLUMNS, DAU_STORED
 from shoppulse.settings import LOCAL_TZ
 from shoppulse.sources import sinks
@@ -35,8 +35,8 @@ def run_startups(stream: DataFrame, out: str, checkpoint: str, once: bool = Fals
     return start(writer, checkpoint, once)
 
 
-def apply_dau_batch(df: DataFrame, batch_id: int, table: str, closed_path: str, late_path: str, tz: str = LOCAL_TZ,
-                    lateness: dt.timedelta = dedup.LATE_AFTER) -> None:
+def apply_dau_batch(df: DataFrame, batch_id: int, table: str, closed_path: str, late_path: str, quarantine: str | None = None,
+                    run: int | None = None, tz: str = LOCAL_TZ, lateness: dt.timedelta = dedup.LATE_AFTER) -> None:
     """One micro-batch of the earliest-launch daily-active job.
 
     Lateness is judged by the 5-second delivery windows inside the batch, so
@@ -52,14 +52,18 @@ def apply_dau_batch(df: DataFrame, batch_id: int, table: str, closed_path: str,
     known = stored.select("day", F.col("closed_by").alias("earlier"))
     news = closed.where("closed_by is not null").join(known, "day", "left").groupBy("day", "closed_by").agg(
         F.min("earlier").alias("earlier")).where("earlier is null or closed_by < earlier")
-    marked = dedup.add_late(startups(df, tz), stored.unionByName(closed)).persist()
+    parsed = dedup.add_late(startup_logs(df, tz), stored.unionByName(closed)).persist()
     try:
+        if quarantine:
+            bad = without_device(parsed).withColumn("batch", F.lit(batch_id).cast("long"))
+            sinks.overwrite_partitions(bad, quarantine, ["batch"])
+        marked = with_device(parsed)
         counts = marked.where("late").groupBy("logdate").agg(F.count(F.lit(1)).alias("dropped_rows"))
         sinks.overwrite_partitions(counts.withColumn("batch", F.lit(batch_id).cast("long")), late_path, ["batch"])
         kept = act.first_launch(marked.where(~F.col("late")))
-        sinks.add_rows(kept.select(*DAU_STORED.fieldNames()), table, "logdate")
+        sinks.add_rows(kept.select(*DAU_STORED.fieldNames(), F.lit(run).cast("int").alias("run")), table, "logdate")
     finally:
-        marked.unpersist()
+        parsed.unpersist()
     news = news.select("day", "closed_by").collect()
     if news:
         rows = df.sparkSession.createDataFrame([(*r, batch_id) for r in news], CLOSED)
@@ -67,21 +71,17 @@ def apply_dau_batch(df: DataFrame, batch_id: int, table: str, closed_path: str,
 
 
 def run_dau(stream: DataFrame, table: str, checkpoint: str, quarantine: str | None = None, once: bool = False,
-            tz: str = LOCAL_TZ, lateness: dt.timedelta = dedup.LATE_AFTER) -> list[StreamingQuery]:
+            run: int | None = None, tz: str = LOCAL_TZ, lateness: dt.timedelta = dedup.LATE_AFTER) -> StreamingQuery:
     """Keep the daily-active table current with each device's earliest launch per local day.
 
-    Late startups are counted under ``<checkpoint>/late``. A second query on
-    the same source appends startups without a device to ``quarantine``.
+    Late startups are counted under ``<checkpoint>/late``, and startups
+    without a device go to ``quarantine``. ``run`` numbers this start of the
+    job; rows keep the number of the run that stored them.
     """
     def each(df: DataFrame, batch_id: int) -> None:
-        apply_dau_batch(df, batch_id, table, f"{checkpoint}/closed", f"{checkpoint}/late", tz, lateness)
+        apply_dau_batch(df, batch_id, table, f"{checkpoint}/closed", f"{checkpoint}/late", quarantine, run, tz, lateness)
 
-    queries = [start(stream.writeStream.foreachBatch(each), f"{checkpoint}/dau", once)]
-    if quarantine:
-        bad = startups_without_device(stream, tz)
-        queries.append(start(bad.writeStream.format("parquet").option("path", quarantine),
-                             f"{checkpoint}/no_mid", once))
-    return queries
+    return start(stream.writeStream.foreachBatch(each), f"{checkpoint}/dau", once)
 
 
 def run_dau_first_arrival(stream: DataFrame, table: str, checkpoint: str, once: bool = False,
@@ -117,3 +117,11 @@ def read_dau(spark: SparkSession, table: str) -> DataFrame:
 def read_first_arrivals(spark: SparkSession, table: str) -> DataFrame:
     """The table that ``run_dau_first_arrival`` keeps."""
     return dedup.merge_first_arrival(sinks.read_partitioned(spark, table, ARRIVALS)).select(*DAU_COLUMNS)
+
+
+def read_runs(spark: SparkSession, table: str) -> DataFrame:
+    """The table that ``run_dau`` keeps, and the run in which each row's startup first came."""
+    rows = sinks.read_partitioned(spark, table, StructType([*DAU_STORED.fields, StructField("run", IntegerType())]))
+    carried = [c for c in DAU_COLUMNS if c not in ("logdate", "mid", "ts")]
+    return rows.groupBy("logdate", "mid").agg(F.min(F.struct("ts", "request_id", "run", *carried)).alias("row")).select(
+        "logdate", "mid", "row.*").select(*DAU_COLUMNS, "run")

@@ -97,11 +97,9 @@ def test_earliest_launch_stream_with_restart(spark, tmp_path):
     write_batches(spark, src)
     table, ckpt = str(tmp_path / "dau"), str(tmp_path / "ckpt")
     _stage(spark, src, live, 2)
-    for q in dau.run_dau(_stream(spark, live), table, ckpt, once=True):
-        drain(q)
+    drain(dau.run_dau(_stream(spark, live), table, ckpt, once=True))
     _stage(spark, src, live, 4)
-    for q in dau.run_dau(_stream(spark, live), table, ckpt, once=True):
-        drain(q)
+    drain(dau.run_dau(_stream(spark, live), table, ckpt, once=True))
     assert _hours(dau.read_dau(spark, table).collect()) == EARLIEST
 
 
@@ -124,8 +122,7 @@ def test_late_day_is_closed(spark, tmp_path):
     write_batches(spark, src, late)
     _stage(spark, src, live, 3)
     table, ckpt = str(tmp_path / "dau"), str(tmp_path / "ckpt")
-    for q in dau.run_dau(_stream(spark, live), table, ckpt, once=True):
-        drain(q)
+    drain(dau.run_dau(_stream(spark, live), table, ckpt, once=True))
     got = _hours(dau.read_dau(spark, table).collect())
     # Day 28 closed at 29 02:00 local; the 07:00 and 08:00 launches of the 28th arrive after that.
     assert got == {("2020-03-28", "a"): "09", ("2020-03-29", "b"): "03"}
@@ -145,8 +142,7 @@ def test_daily_active_streams_do_not_depend_on_the_cut(spark, tmp_path, files):
         posts.where(F.col("request_id") == i).coalesce(1).write.parquet(str(tmp_path / "one" / f"part-{i - 1:03d}"))
     _stage(spark, str(tmp_path / "one"), str(live), 7)
     stream = spark.readStream.schema(APP_POSTS).option("maxFilesPerTrigger", files).parquet(str(live))
-    for q in dau.run_dau(stream, str(tmp_path / "dau"), str(tmp_path / "ckpt"), once=True):
-        drain(q)
+    drain(dau.run_dau(stream, str(tmp_path / "dau"), str(tmp_path / "ckpt"), once=True))
     assert _hours(dau.read_dau(spark, str(tmp_path / "dau")).collect()) == {
         ("2020-03-28", "a"): "09", ("2020-03-28", "b"): "08", ("2020-03-29", "b"): "02"}
     drain(dau.run_dau_first_arrival(stream, str(tmp_path / "first"), str(tmp_path / "ckpt2"), once=True))
