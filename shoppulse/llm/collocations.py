@@ -10,6 +10,7 @@ only that one is sorted, and runs of equal beginnings give all counts.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ BEST = 2000
 COVERED = 80
 # One word in so many begins a chunk; without such words a chunk ends after the second number.
 TRIGGER, CHUNK_WORDS = 16, 64
+# A task sorts about so many phrases. Where to part them is read off the phrases of so many chunks.
+TASK_PHRASES, MOST_TASKS, SAMPLE = 1 << 21, 10_000, 20_000
 
 STOPS = np.zeros(256, bool)
 STOPS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -103,8 +106,11 @@ def dictionary(docs: DataFrame, lang: Column, text: Column) -> DataFrame:
     return parsed.groupBy("lang", "starts", "chunk").agg(F.count(F.lit(1)).alias("n")).select("lang", "starts", "n", "chunk")
 
 
-def longest_phrases(chunks: DataFrame) -> DataFrame:
-    """key, n: the language and up to LONGEST words from each place where a phrase begins, parted by zero bytes."""
+def longest_phrases(chunks: DataFrame, borders: list[str]) -> DataFrame:
+    """key, n, task: the language and up to LONGEST words from each place where a phrase begins, parted by zero bytes.
+
+    ``task`` is the number of ``borders`` (sorted keys) up to the key.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,9 +126,28 @@ def longest_phrases(chunks: DataFrame) -> DataFrame:
                 # Equal phrases once and in order: the shuffle stores neighbours that are alike in less room.
                 found = pa.table([key, part.column(2).take(of)], ["key", "n"]).group_by("key").aggregate([("n", "sum")])
                 found = found.select(["key", "n_sum"]).sort_by("key").rename_columns(["key", "n"])
-                yield from found.cast(pa.schema([("key", pa.string()), ("n", pa.int64())])).combine_chunks().to_batches()
+                keys = found.column("key").combine_chunks()
+                cuts = [bisect_left(range(len(keys)), border, key=lambda i, k=keys: k[i].as_py()) for border in borders]
+                task = np.repeat(np.arange(len(borders) + 1, dtype=np.int32), np.diff([0, *cuts, len(keys)]))
+                found = found.append_column("task", pa.array(task))
+                schema = pa.schema([("key", pa.string()), ("n", pa.int64()), ("task", pa.int32())])
+                yield from found.cast(schema).combine_chunks().to_batches()
+
+    return chunks.mapInArrow(work, "key string, n long, task int")
 
-    return chunks.mapInArrow(work, "key string, n long")
+
+def borders(chunks: DataFrame) -> list[str]:
+    """Keys that part all phrases about evenly into tasks of TASK_PHRASES, from those of about SAMPLE chunks.
+
+    They only spread the work: equal beginnings on both sides of a border are added up later.
+    """
+    number, phrases = chunks.agg(F.count(F.lit(1)), F.coalesce(F.sum("starts"), F.lit(0))).first()
+    tasks = min(phrases // TASK_PHRASES + 1, MOST_TASKS)
+    if tasks == 1:
+        return []
+    some = chunks.sample(min(1.0, SAMPLE / number), seed=3)
+    keys = sorted(r.key for r in longest_phrases(some, []).select("key").collect())
+    return [keys[len(keys) * i // tasks] for i in range(1, tasks)]
 
 
 def runs(keys: pa.Array, n: np.ndarray, least: int) -> tuple[pa.Array, np.ndarray]:
@@ -173,8 +198,9 @@ def frequent(chunks: DataFrame, least: int) -> DataFrame:
                 keys, n = runs(batch.column(0), batch.column(1).to_numpy(), least)
                 yield pa.RecordBatch.from_arrays([keys.cast(pa.string()), pa.array(n, pa.int64())], ["key", "n"])
 
-    ordered = longest_phrases(chunks).repartitionByRange("key").sortWithinPartitions("key")
-    counted = ordered.mapInArrow(work, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    cuts = borders(chunks)
+    ordered = longest_phrases(chunks, cuts).repartitionById(len(cuts) + 1, F.col("task")).sortWithinPartitions("key")
+    counted = ordered.select("key", "n").mapInArrow(work, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
     return counted.where((F.col("n") >= least) | ~F.col("key").contains("\x00"))
 
 
