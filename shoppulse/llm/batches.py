@@ -21,12 +21,14 @@ CHUNK_BYTES = 4 << 20
 
 
 def annotate(docs: DataFrame, text: Column, name: str, kind: str,
-             function: Callable[[], Callable[[pa.Array], list | pa.Array]], carry: Sequence[str]) -> DataFrame:
+             function: Callable[[], Callable[[pa.Array], list | pa.Array]], carry: Sequence[str],
+             most: int = CHUNK_BYTES) -> DataFrame:
     """The columns ``carry`` of ``docs`` and a new last column ``name`` of SQL type ``kind`` made from ``text``.
 
     ``function`` is called once in each task and returns what turns an Arrow
     array of texts (null read as empty) into as many values. Rows stay where
-    they are, repeated rows included, and no text is cut.
+    they are, repeated rows included, and no text is cut. It gets about
+    ``most`` bytes of text at once.
     """
     rows = docs.select(*carry, F.coalesce(text, F.lit("")).alias("read_" + "_".join(carry)))
     schema = T.StructType([*rows.schema.fields[:-1], *T.StructType.fromDDL(f"`{name}` {kind}")])
@@ -37,7 +39,7 @@ def annotate(docs: DataFrame, text: Column, name: str, kind: str,
         target = to_arrow_schema(schema)
         apply = function()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most):
                 made = apply(part.column(part.num_columns - 1))
                 if not isinstance(made, pa.Array):
                     made = pa.array(made, type=target.field(name).type)

@@ -291,7 +291,7 @@ def score_texts(docs: DataFrame, counts: Counts, doc_id: str = "doc_id", text: s
 
     kind = "struct<n_tokens: long, n_known: long, logs: double, bits: double, bytes: long, words: array<long>, grams: array<long>>"
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("print"))
-    told, store = annotate(rows, F.col("text"), "told", kind, function, ["doc_id", "print"]), job_dir(spark, "likelihood")
+    told, store = annotate(rows, F.col("text"), "told", kind, function, ["doc_id", "print"], 1 << 20), job_dir(spark, "likelihood")
     told.write.parquet(store)
     told = spark.read.schema(told.schema).parquet(store)
 

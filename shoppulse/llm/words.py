@@ -122,6 +122,10 @@ class Places(NamedTuple):
 def places(keys: np.ndarray) -> Places:
     """Make sorted distinct fingerprints ready for look-ups: about one key in four slots."""
     bits = max(8, (4 * len(keys)).bit_length())
-    limits = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
-    start = np.append(np.searchsorted(keys, limits), len(keys))
-    return Places(keys, start, np.uint64(64 - bits))
+    shift = np.uint64(64 - bits)
+    # Half the size of the usual 64-bit places, and made piece by piece: every task holds its own table.
+    start = np.full((1 << bits) + 1, len(keys), np.int32 if len(keys) < 1 << 31 else np.int64)
+    for at in range(0, 1 << bits, 1 << 18):
+        limits = np.arange(at, min(at + (1 << 18), 1 << bits), dtype=np.uint64) << shift
+        start[at : at + len(limits)] = np.searchsorted(keys, limits)
+    return Places(keys, start, shift)
