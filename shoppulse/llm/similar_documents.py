@@ -136,7 +136,7 @@ def rare_shingles(rows: DataFrame, common: np.ndarray, path: str) -> DataFrame:
                 "size": pa.array(np.append(size, size[of])),
                 "shingle": pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(shingles.view(np.int64))])}
 
-    schema = T.StructType([rows.schema[0], *T.StructType.fromDDL("print long, size long, shingle long")])
+    schema = T.StructType([T.StructField("id", rows.schema[0].dataType), *T.StructType.fromDDL("print long, size long, shingle long")])
     _mapped(rows, schema, each).write.parquet(path)
     return rows.sparkSession.read.schema(schema).parquet(path)
 
