@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, base), where ``base`` is the folder with the
 tables ``labels`` and ``benchmark``, and works on all documents that the stage
-before it kept. All but the last return the columns of ``docs``.
+before it kept. All but the last return the columns of ``docs``. Documents
+may share an id or have none; a repeated row counts as one document. A null
+text is an empty one, and an empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from shoppulse.llm import decontaminate, exact_dedup, mixing, quality, similar_d
 from shoppulse.llm.queries import table
 from shoppulse.settings import job_dir
 
+ROW = "name of the document"
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
@@ -24,14 +28,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group whose texts are equal but for white space."""
-    groups = exact_dedup.duplicate_groups(docs)
-    return without(docs, groups.where(~F.col("kept")).select("doc_id"))
+    docs = named(docs)
+    return without(docs, exact_dedup.duplicate_groups(docs, doc_id=ROW).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document, that with the smallest id, of each group of similar ones."""
-    groups = similar_documents.similar_groups(docs)
-    return without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+    docs = named(docs)
+    return without(docs, similar_documents.similar_groups(docs, doc_id=ROW).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -45,9 +49,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
     return mixing.mix_sources(docs).where(F.col("taken") > 0)
 
 
+def named(docs: DataFrame) -> DataFrame:
+    """``docs`` with a name for each document: its id and a hash of its text, as ids may be null or stand for several texts."""
+    return docs.withColumn(ROW, F.struct("doc_id", F.xxhash64("text").alias("text")))
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, and each id once."""
-    return docs.dropDuplicates(["doc_id"]).join(dropped.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The named ``docs`` without those in ``dropped``, and of repeated rows one."""
+    names = dropped.select(F.col("doc_id").alias(ROW)).distinct()
+    return docs.dropDuplicates([ROW]).join(names, ROW, "left_anti").drop(ROW)
 
 
 STAGES = [
