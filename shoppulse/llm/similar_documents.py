@@ -32,6 +32,8 @@ COMMON, COMMON_HERE = 8, 3
 MARK_BITS = 27
 # A task compares so many documents of a group with so many others at once.
 PART = 256
+# Text that is worked on at once.
+SLICE = 1 << 20
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -78,7 +80,7 @@ def _mapped(rows: DataFrame, schema: str | T.StructType, each: Callable[[pa.Reco
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, SLICE):
                 yield pa.RecordBatch.from_pydict(each(part))
 
     return rows.mapInArrow(work, schema)
@@ -97,10 +99,10 @@ def common_shingles(texts: DataFrame) -> DataFrame:
                                               ["shingle", "n"])
 
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, SLICE):
                 held += shingle_sets(part.column(0))
-                size += part.column(0).nbytes
-                if size > 64 << 20:
+                size += len(raw(part.column(0))[0])
+                if size > 8 << 20:
                     yield given()
                     held, size = [], 0
         yield given()
