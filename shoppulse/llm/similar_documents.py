@@ -191,39 +191,46 @@ def open_groups(asks: DataFrame, members: DataFrame, sets: DataFrame) -> DataFra
     rows = rows.join(sets, "print").select(*key, "asks", "print", "shingles")
 
     def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, held, union = None, [], None
+        now, held, group = None, [], None
         for frame in frames:
             found = []
             for row in frame.itertuples(index=False):
                 if row[:3] != now:
-                    now, held, union = row[:3], [], None
+                    now, held, group = row[:3], [], None
                 tokens = np.frombuffer(row.shingles, np.uint64)
                 if not row.asks:
                     held.append((row.print, tokens))
                     continue
-                if union is None:
-                    union = np.unique(np.concatenate([t for _, t in held])) if held else tokens[:0]
-                if common_size(tokens, union) < needed(len(tokens)):
-                    continue
-                for name, other in held:
-                    small, large = sorted((len(tokens), len(other)))
-                    if name != row.print and 100 * small >= SHARE * large:
-                        both_have = common_size(tokens, other)
-                        if 100 * both_have >= SHARE * (small + large - both_have):
-                            found.append((row.print, name))
-                            # The group hangs together: one link joins the document to all of it.
-                            break
+                if held:
+                    group = group or Opened(held)
+                    alike = group.similar(tokens)
+                    alike = alike[alike != row.print]
+                    # The group hangs together: one link joins the document to all of it.
+                    found += [(row.print, name) for name in alike[:1]]
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return rows.repartition(*key).sortWithinPartitions(*key, "asks").mapInPandas(work, "a long, b long")
 
 
-def common_size(a: np.ndarray, b: np.ndarray) -> int:
-    """How many values two sorted arrays of distinct values share."""
-    if len(a) > len(b):
-        a, b = b, a
-    at = np.searchsorted(b, a)
-    return int((b[np.minimum(at, len(b) - 1)] == a).sum()) if len(b) else 0
+class Opened:
+    """The token matrix of some documents of a group: who holds each token, in order of the tokens."""
+
+    def __init__(self, held: list[tuple[int, np.ndarray]]):
+        self.names = np.array([name for name, _ in held], np.int64)
+        self.sizes = np.array([len(tokens) for _, tokens in held])
+        tokens = np.concatenate([tokens for _, tokens in held])
+        order = np.argsort(tokens, kind="stable")
+        self.tokens, self.owner = tokens[order], np.repeat(np.arange(len(held)), self.sizes)[order]
+
+    def similar(self, tokens: np.ndarray) -> np.ndarray:
+        """Names of the documents that are similar to the one of these distinct tokens."""
+        start, end = np.searchsorted(self.tokens, tokens), np.searchsorted(self.tokens, tokens, side="right")
+        count = end - start
+        if np.count_nonzero(count) < needed(len(tokens)):
+            return self.names[:0]
+        at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shared_ = np.bincount(self.owner[at], minlength=len(self.names))
+        return self.names[100 * shared_ >= SHARE * (len(tokens) + self.sizes - shared_)]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -244,24 +251,32 @@ def components(links: DataFrame) -> DataFrame:
         groups = new.select("print", F.col("next").alias("group"))
 
 
-def asked(meetings: DataFrame, sizes: DataFrame, groups: DataFrame) -> DataFrame:
-    """print and group of the documents that share enough rare shingles with a group to be similar to a member.
+def least_needed(size: Column, low: Column, high: Column) -> Column:
+    """How many rarest shingles a set of ``size`` must share with any similar one of ``low`` to ``high``; null if none can be.
 
-    ``meetings``: shingle, print, group; ``groups``: group and the low and high
-    size of its members. Of the sizes that could match, one of the ends needs
-    least before rounding, and any need is more than that.
+    Of the sizes that could match, one of the ends needs least before
+    rounding, and any need is more than that.
     """
-    low = F.greatest("low", F.ceil(F.col("size") * SHARE / 100))
-    high = F.least("high", F.floor(F.col("size") * 100 / SHARE))
+    low = F.greatest(low, F.ceil(size * SHARE / 100))
+    high = F.least(high, F.floor(size * 100 / SHARE))
+
+    def unrounded(other: Column) -> Column:
+        return (size + other) * SHARE * 100 - F.greatest(size, other) * SHARE * (100 + SHARE)
 
-    def unrounded(other: str) -> Column:
-        return (F.col("size") + F.col(other)) * SHARE * 100 - F.greatest("size", other) * SHARE * (100 + SHARE)
+    least = F.floor(F.least(unrounded(low), unrounded(high)) / (100 * (100 + SHARE))) + 1
+    return F.when(low == high, rare_needed(size, low)).when(low < high, least)
 
-    least = F.floor(F.least(unrounded("low"), unrounded("high")) / (100 * (100 + SHARE))) + 1
-    need = F.when(F.col("low") == F.col("high"), rare_needed(F.col("size"), F.col("low"))).otherwise(least)
+
+def asked(meetings: DataFrame, sizes: DataFrame, groups: DataFrame) -> DataFrame:
+    """print and group of the documents that share enough rare shingles with a group to be similar to a member.
+
+    ``meetings``: print, group, a row for each shared shingle; ``groups``:
+    group and the low and high size of its members.
+    """
     shares = meetings.groupBy("print", "group").agg(F.count(F.lit(1)).alias("shares"))
+    need = least_needed(F.col("size"), F.col("low"), F.col("high"))
     return (shares.join(sizes.select("print", "size"), "print").join(groups, "group")
-            .withColumns({"low": low, "high": high}).where("low <= high").where(F.col("shares") >= need).select("print", "group"))
+            .where(F.col("shares") >= need).select("print", "group"))
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -280,27 +295,35 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     known = told.where("shingle is null").select("id", "print", "size")
     met = shared(told.where("shingle is not null").select("shingle", "print")).checkpoint()
 
-    sizes = known.groupBy("print").agg(F.min("id").alias("id"), F.min("size").alias("size")).checkpoint()
+    # ``ties``: how many of its rare shingles a set shares with any other at all.
+    sizes = known.groupBy("print").agg(F.min("id").alias("id"), F.min("size").alias("size")).join(
+        met.groupBy("print").agg(F.count(F.lit(1)).alias("ties")), "print", "left").checkpoint()
 
     def opened(asks: DataFrame, members: DataFrame) -> DataFrame:
         prints = asks.select("print").union(members.select("print")).distinct()
         sets = sets_of(rows, sizes.join(prints, "print", "left_semi").select("id"), job_dir(spark, "shingle-sets"))
         return open_groups(asks, members, sets).checkpoint()
 
-    # Every shingle's first document leads; those that share enough with it ask to join.
-    leader = met.groupBy("shingle").agg(F.min("print").alias("group"))
+    # Of each shingle's documents the one with most ties leads; those that share enough with it ask to join.
+    met = met.join(sizes.select("print", "size", "ties"), "print").checkpoint()
+    leader = met.groupBy("shingle").agg(F.max_by("print", F.struct("ties", "print")).alias("group"))
     asks = asked(met.join(leader, "shingle").where("print != group"), sizes, sizes.select(
         F.col("print").alias("group"), F.col("size").alias("low"), F.col("size").alias("high"))).checkpoint()
     links = opened(asks, asks.select(F.col("group").alias("print"), "group").distinct())
     # A leader that found another one takes its own followers along.
-    led = links.groupBy(F.col("a").alias("print")).agg(F.min("b").alias("group"))
+    led = links.join(sizes.select(F.col("print").alias("b"), "ties"), "b").groupBy(F.col("a").alias("print")).agg(
+        F.max_by("b", F.struct("ties", "b")).alias("group"))
     higher = led.select(F.col("print").alias("group"), F.col("group").alias("next"))
     groups = led.join(higher, "group", "left").select("print", F.coalesce("next", "group").alias("group"))
 
-    # Shingles that still lie in several groups: documents of the later group ask the earlier ones.
+    # Shingles that still lie in several groups: documents of the later group ask the earlier ones. A document with
+    # fewer ties than it would have to share, as one of many edited copies, asks none, and none asks for it.
     placed = met.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print")).checkpoint()
-    present = placed.select("shingle", F.col("group").alias("other")).distinct()
-    across = placed.join(present, "shingle").where("other < group").select("shingle", "print", F.col("other").alias("group"))
+    present = placed.groupBy("shingle", F.col("group").alias("other")).agg(
+        F.min("size").alias("low"), F.max("size").alias("high"), F.max("ties").alias("most"))
+    across = placed.join(present, "shingle").where("other < group").where(
+        F.least("ties", "most") >= least_needed(F.col("size"), F.col("low"), F.col("high"))).select(
+        "print", F.col("other").alias("group"))
     members = placed.select("print", "group").distinct()
     spans = members.join(sizes, "print").groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     asks = asked(across, sizes, spans).checkpoint()
