@@ -65,7 +65,8 @@ def marks(keys: DataFrame) -> np.ndarray:
     parts = keys.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     out = np.zeros(((1 << MARK_BITS) // 32768, 4096), np.uint8)
-    for r in parts.toLocalIterator():
+    # At most 4096 rows of 4 KB.
+    for r in parts.collect():
         out[r.part - 1] = np.frombuffer(r.bits, np.uint8)
     return out.ravel()
 
