@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm.batches import annotate, raw
 from shoppulse.llm.long_texts import parts
-from shoppulse.llm.similar_documents import components
+from shoppulse.operators.components import components
 from shoppulse.settings import job_dir, state_root
 
 SHINGLE_WORDS = 4
@@ -176,7 +176,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     known = spark.read.parquet(f"{folder}/prints")
     known.groupBy("print").agg(F.min("doc_id").alias("first")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    groups = components(near_links(distinct.select("print"), distinct.count()))
+    groups = components(near_links(distinct.select("print"), distinct.count())).withColumnRenamed("node", "print")
     named = distinct.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
     first = named.groupBy("group").agg(F.min("first").alias("component_id"))
     found = named.join(first, "group").select("print", "component_id")

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from shoppulse.llm.batches import raw, slices
 from shoppulse.llm.words import mix, runs, split
+from shoppulse.operators.components import components
 from shoppulse.settings import job_dir, state_root
 
 SHINGLE_WORDS = 5
@@ -234,24 +235,6 @@ class Opened:
         return self.names[100 * shared_ >= SHARE * (len(tokens) + self.sizes - shared_)]
 
 
-def components(links: DataFrame) -> DataFrame:
-    """print and group (its smallest print) of all linked documents.
-
-    Each round hooks every document to the smallest group that it or a
-    neighbour knows and then looks up that group's own, until nothing changes.
-    """
-    edges = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    groups = edges.groupBy(F.col("a").alias("print")).agg(F.least(F.col("print"), F.min("b")).alias("group")).checkpoint()
-    while True:
-        near = edges.join(groups, edges["b"] == groups["print"]).groupBy("a").agg(F.min("group").alias("near"))
-        better = groups.join(near, groups["print"] == near["a"]).select("print", F.least("group", "near").alias("next"), "group")
-        lead = groups.select(F.col("print").alias("next"), F.col("group").alias("its"))
-        new = better.join(lead, "next").select("print", F.least("next", "its").alias("next"), "group").checkpoint()
-        if new.where("next != group").isEmpty():
-            return groups
-        groups = new.select("print", F.col("next").alias("group"))
-
-
 def least_needed(size: Column, low: Column, high: Column) -> Column:
     """How many rarest shingles a set of ``size`` must share with any similar one of ``low`` to ``high``; null if none can be.
 
@@ -329,7 +312,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     spans = members.join(sizes, "print").groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     asks = asked(across, sizes, spans).checkpoint()
     more = opened(asks, members.join(asks.select("group").distinct(), "group", "left_semi"))
-    groups = components(links.union(more))
+    groups = components(links.union(more)).withColumnRenamed("node", "print")
 
     whole = known.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
     first = whole.where("size > 0").groupBy("group").agg(F.min("id").alias("component_id"))
