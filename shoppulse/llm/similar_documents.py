@@ -117,7 +117,8 @@ def rare_shingles(rows: DataFrame, common: np.ndarray, path: str) -> DataFrame:
     """A row for each document (shingle null) and each of its rarest shingles, written once.
 
     ``print`` names a document's set, equal for equal sets. Shingles are in
-    order of their fingerprint, common ones last, the same for all documents.
+    order of their fingerprint, common ones last, the same for all documents;
+    ``rest`` counts those of the set from this one on.
     """
     sent = rows.sparkSession.sparkContext.broadcast(common)
 
@@ -134,13 +135,15 @@ def rare_shingles(rows: DataFrame, common: np.ndarray, path: str) -> DataFrame:
         of = np.repeat([i for i, _ in picked], [len(p) for _, p in picked]).astype(np.int64)
         shingles = np.concatenate([p for _, p in picked]) if picked else np.zeros(0, np.uint64)
         size = np.array([len(s) for s in sets], np.int64)
+        rest = [len(sets[i]) - np.arange(len(p)) for i, p in picked]
         ids = part.column(0)
         return {"id": pa.concat_arrays([ids, pa.nulls(len(of), ids.type)]),
                 "print": pa.array(np.append(name, name[of]).view(np.int64)),
                 "size": pa.array(np.append(size, size[of])),
+                "rest": pa.concat_arrays([pa.nulls(len(ids), pa.int64()), *map(pa.array, rest)]),
                 "shingle": pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(shingles.view(np.int64))])}
 
-    schema = T.StructType([T.StructField("id", rows.schema[0].dataType), *T.StructType.fromDDL("print long, size long, shingle long")])
+    schema = T.StructType([T.StructField("id", rows.schema[0].dataType), *T.StructType.fromDDL("print long, size long, rest long, shingle long")])
     _mapped(rows, schema, each).write.parquet(path)
     return rows.sparkSession.read.schema(schema).parquet(path)
 
@@ -154,7 +157,7 @@ def shared(postings: DataFrame) -> DataFrame:
         for b in batches:
             yield b.filter(pa.array(marked(b.column(0).to_numpy(), sent.value)))
 
-    return postings.select("shingle", "print").mapInArrow(work, "shingle long, print long").distinct()
+    return postings.select("shingle", "print", "rest").mapInArrow(work, "shingle long, print long, rest long").distinct()
 
 
 def sets_of(rows: DataFrame, ids: DataFrame, path: str) -> DataFrame:
@@ -277,7 +280,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     common = marks(common_shingles(rows.select("text")))
     told = rare_shingles(rows, common, job_dir(spark, "shingles"))
     known = told.where("shingle is null").select("id", "print", "size")
-    met = shared(told.where("shingle is not null").select("shingle", "print")).checkpoint()
+    met = shared(told.where("shingle is not null").select("shingle", "print", "rest")).checkpoint()
 
     # ``ties``: how many of its rare shingles a set shares with any other at all.
     sizes = known.groupBy("print").agg(F.min("id").alias("id"), F.min("size").alias("size")).join(
@@ -300,17 +303,19 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     higher = led.select(F.col("print").alias("group"), F.col("group").alias("next"))
     groups = led.join(higher, "group", "left").select("print", F.coalesce("next", "group").alias("group"))
 
-    # Shingles that still lie in several groups: documents of the later group ask the earlier ones. A document with
-    # fewer ties than it would have to share, as one of many edited copies, asks none, and none asks for it.
+    # Shingles that still lie in several groups: documents of the later group ask the earlier ones. The first shingle
+    # that two similar sets share has enough of both sets behind it, so shingles with less behind them ask nothing.
+    # Edited copies put their own edits first, and the many shingles of the text they come from later.
     placed = met.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print")).checkpoint()
     present = placed.groupBy("shingle", F.col("group").alias("other")).agg(
-        F.min("size").alias("low"), F.max("size").alias("high"), F.max("ties").alias("most"))
+        F.min("size").alias("low"), F.max("size").alias("high"), F.max("ties").alias("most"), F.max("rest").alias("their_rest"))
+    least_size = F.greatest("low", F.ceil(F.col("size") * SHARE / 100))
     across = placed.join(present, "shingle").where("other < group").where(
-        F.least("ties", "most") >= least_needed(F.col("size"), F.col("low"), F.col("high"))).select(
+        F.least("ties", "most") >= least_needed(F.col("size"), F.col("low"), F.col("high"))).where(
+        F.least("rest", "their_rest") >= F.ceil((F.col("size") + least_size) * SHARE / (100 + SHARE))).select(
         "print", F.col("other").alias("group"))
     members = placed.select("print", "group").distinct()
-    spans = members.join(sizes, "print").groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    asks = asked(across, sizes, spans).checkpoint()
+    asks = across.distinct().checkpoint()
     more = opened(asks, members.join(asks.select("group").distinct(), "group", "left_semi"))
     groups = components(links.union(more)).withColumnRenamed("node", "print")
 
