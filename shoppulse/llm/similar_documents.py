@@ -160,22 +160,22 @@ def shared(postings: DataFrame) -> DataFrame:
     return postings.select("shingle", "print", "rest").mapInArrow(work, "shingle long, print long, rest long").distinct()
 
 
-def sets_of(rows: DataFrame, ids: DataFrame, path: str) -> DataFrame:
-    """The whole shingle sets of the documents in ``ids``, by print."""
+def texts_of(rows: DataFrame, ids: DataFrame, path: str) -> DataFrame:
+    """A text for the print of each document in ``ids``: it takes half the room of its shingle set, or less."""
     sent = rows.sparkSession.sparkContext.broadcast(marks(ids.select(F.xxhash64("id").alias("key"))))
 
     def each(part: pa.RecordBatch) -> dict:
         part = part.filter(pa.array(marked(part.column(0).to_numpy(), sent.value)))
         sets = shingle_sets(part.column(1))
         name = [int(mix(np.array([s.sum(dtype=np.uint64) + np.uint64(len(s))])).view(np.int64)[0]) for s in sets]
-        return {"print": pa.array(name, pa.int64()), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())}
+        return {"print": pa.array(name, pa.int64()), "text": part.column(1)}
 
     keyed = rows.select(F.xxhash64("id").alias("key"), "text")
-    _mapped(keyed, "print long, shingles binary", each).write.parquet(path)
-    return rows.sparkSession.read.schema("print long, shingles binary").parquet(path).dropDuplicates(["print"])
+    _mapped(keyed, "print long, text string", each).write.parquet(path)
+    return rows.sparkSession.read.schema("print long, text string").parquet(path).dropDuplicates(["print"])
 
 
-def open_groups(asks: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+def open_groups(asks: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) between documents that ask and members of the group they ask.
 
     ``asks``: print, group. ``members``: print, group. Large groups and groups
@@ -193,16 +193,17 @@ def open_groups(asks: DataFrame, members: DataFrame, sets: DataFrame) -> DataFra
     both = parts(asks, "asks").join(parts(members, "members"), "group")
     key = ["group", "members_part", "asks_part"]
     rows = dealt(asks, "asks", "members", True).unionByName(dealt(members, "members", "asks", False))
-    rows = rows.join(sets, "print").select(*key, "asks", "print", "shingles")
+    rows = rows.join(texts, "print").select(*key, "asks", "print", "text")
 
     def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, held, group = None, [], None
         for frame in frames:
             found = []
-            for row in frame.itertuples(index=False):
+            texts = pa.RecordBatch.from_arrays([pa.array(frame.pop("text"), pa.string())], ["text"])
+            sets = (tokens for part in slices(texts, SLICE) for tokens in shingle_sets(part.column(0)))
+            for row, tokens in zip(frame.itertuples(index=False), sets, strict=True):
                 if row[:3] != now:
                     now, held, group = row[:3], [], None
-                tokens = np.frombuffer(row.shingles, np.uint64)
                 if not row.asks:
                     held.append((row.print, tokens))
                     continue
@@ -288,8 +289,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     def opened(asks: DataFrame, members: DataFrame) -> DataFrame:
         prints = asks.select("print").union(members.select("print")).distinct()
-        sets = sets_of(rows, sizes.join(prints, "print", "left_semi").select("id"), job_dir(spark, "shingle-sets"))
-        return open_groups(asks, members, sets).checkpoint()
+        texts = texts_of(rows, sizes.join(prints, "print", "left_semi").select("id"), job_dir(spark, "shingled-texts"))
+        return open_groups(asks, members, texts).checkpoint()
 
     # Of each shingle's documents the one with most ties leads; those that share enough with it ask to join.
     met = met.join(sizes.select("print", "size", "ties"), "print").checkpoint()
@@ -315,7 +316,11 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.least("rest", "their_rest") >= F.ceil((F.col("size") + least_size) * SHARE / (100 + SHARE))).select(
         "print", F.col("other").alias("group"))
     members = placed.select("print", "group").distinct()
-    asks = across.distinct().checkpoint()
+    # Those that meet a group so are counted: all their rare shingles that the group holds.
+    shares = across.distinct().join(met.select("print", "shingle"), "print").join(
+        present.select("shingle", F.col("other").alias("group")), ["shingle", "group"])
+    spans = members.join(sizes, "print").groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    asks = asked(shares, sizes, spans).checkpoint()
     more = opened(asks, members.join(asks.select("group").distinct(), "group", "left_semi"))
     groups = components(links.union(more)).withColumnRenamed("node", "print")
 
