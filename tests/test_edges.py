@@ -62,6 +62,20 @@ def test_only_whole_json_objects_pass(spark):
     assert bound == {7: ("a", "10.0"), 8: ("a", "1234567890" * 4 + "1234"), 9: ("a", "7"), 10: ("b", None)}
 
 
+def test_escapes_that_only_a_lenient_decoder_takes(spark):
+    bodies = ["logString=%+1", "logString=%-0", "logString=%\uff11\uff12", "logString=%22\ufffd%22", "logString=%22%EF%BF%BD%22",
+              "logString=%22%FF%22", "logString=%22a%2Bb+c%22", "logString", "a=1&logString=%225%22&logString=x", "logString=%225%22&b=%zz"]
+    got = {r.request_id: (r.log, r.decode_reason) for r in col.decode_requests(_posts(spark, bodies)).collect()}
+    assert [got[i] for i in range(len(bodies))] == [
+        (None, "bad_encoding"), (None, "bad_encoding"), (None, "bad_encoding"), ('"\ufffd"', None), ('"\ufffd"', None),
+        (None, "bad_encoding"), ('"a+b c"', None), ("", None), ('"5"', None), ('"5"', None)]
+
+
+def test_a_log_is_parsed_once(spark, capsys):
+    col.classify_logs(_posts(spark, ["logString=%7B%7D"])).select("reject_reason", "archived").explain()
+    assert capsys.readouterr().out.lower().count("parsejson") == 1
+
+
 def test_local_time_columns(spark):
     df = spark.createDataFrame([(T0,)], "t timestamp")
     r = df.select(local_date("t").alias("d"), local_hour("t").alias("h"), local_hour("t", "UTC").alias("u")).first()
