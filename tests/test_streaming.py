@@ -176,6 +176,18 @@ def test_collector_stream_takes_late_requests_once(spark, tmp_path):
     assert sorted(r.request_id for r in spark.read.parquet(f"{out}/ledger").collect()) == [1, 2, 3]
 
 
+def test_collector_stream_stores_bodies_of_rejects_only(spark, tmp_path):
+    # Request bodies made up for the test.
+    t = dt.datetime(2020, 3, 28, 1, tzinfo=dt.timezone.utc)
+    bodies = {1: 'logString={"type":"startup"}', 2: "payload=1", 3: 'logString={"type":"click"}'}
+    live, out = str(tmp_path / "live"), str(tmp_path / "out")
+    spark.createDataFrame([(i, "c", t, t, b) for i, b in bodies.items()], APP_POSTS).coalesce(1).write.parquet(live)
+    drain(collector.run_collector(spark.readStream.schema(APP_POSTS).parquet(live), out, str(tmp_path / "ckpt"), once=True))
+    assert {r.request_id: r.body for r in spark.read.parquet(f"{out}/ledger").collect()} == {1: None, 2: bodies[2], 3: None}
+    assert [(r.request_id, r.body) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [(2, bodies[2])]
+    assert {r.topic for r in spark.read.text(f"{out}/topics").collect()} == {"startup", "event"}
+
+
 def test_orders_stream_keeps_latest_version(spark, tmp_path):
     from shoppulse.schemas import ORDER_CHANGES
 
