@@ -16,14 +16,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse.llm.batches import raw, slices
 from shoppulse.llm.words import mix, runs, split
 from shoppulse.operators.components import components
-from shoppulse.settings import job_dir, state_root
+from shoppulse.settings import job_dir
 
 SHINGLE_WORDS = 5
 SHARE = 75
@@ -88,91 +88,119 @@ def _mapped(rows: DataFrame, schema: str | T.StructType, each: Callable[[pa.Reco
     return rows.mapInArrow(work, schema)
 
 
-def common_shingles(texts: DataFrame) -> DataFrame:
-    """Shingles of more than COMMON documents. It may miss some that are spread thin: they cost time, not links."""
+def prints(sets: list[np.ndarray]) -> np.ndarray:
+    """A name for each set, equal for equal sets."""
+    return mix(np.array([s.sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)).view(np.int64)
+
+
+def survey(rows: DataFrame) -> DataFrame:
+    """id, print and size of each document's set; besides, shingle and n where a partition has COMMON_HERE of a shingle."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, kind = [], 0, pa.null()
 
         def given() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0))
+            keys, n = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
             often = n >= COMMON_HERE
-            return pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(n[often].astype(np.int64))],
-                                              ["shingle", "n"])
+            none = pa.nulls(int(often.sum()), pa.int64())
+            return pa.RecordBatch.from_pydict({"id": pa.nulls(len(none), kind), "print": none, "size": none,
+                                               "shingle": keys[often].view(np.int64), "n": n[often]})
 
         for batch in batches:
+            kind = batch.column(0).type
             for part in slices(batch, SLICE):
-                held += shingle_sets(part.column(0))
-                size += len(raw(part.column(0))[0])
+                sets = shingle_sets(part.column(1))
+                none = pa.nulls(len(sets), pa.int64())
+                sizes = pa.array([len(s) for s in sets], pa.int64())
+                yield pa.RecordBatch.from_pydict({"id": part.column(0), "print": prints(sets), "size": sizes, "shingle": none, "n": none})
+                held += sets
+                size += len(raw(part.column(1))[0])
                 if size > 8 << 20:
                     yield given()
                     held, size = [], 0
-        yield given()
+        if held:
+            yield given()
 
-    counted = texts.mapInArrow(work, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return counted.where(F.col("n") > COMMON).select("shingle")
+    schema = T.StructType([T.StructField("id", rows.schema[0].dataType), *T.StructType.fromDDL("print long, size long, shingle long, n long")])
+    return stored(rows.mapInArrow(work, schema), "shingle-sets")
 
 
-def rare_shingles(rows: DataFrame, common: np.ndarray, path: str) -> DataFrame:
-    """A row for each document (shingle null) and each of its rarest shingles, written once.
+def common_shingles(surveyed: DataFrame) -> DataFrame:
+    """Shingles of more than COMMON documents. It may miss some that are spread thin: they cost time, not links."""
+    return surveyed.where("n is not null").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > COMMON).select("shingle")
+
 
-    ``print`` names a document's set, equal for equal sets. Shingles are in
-    order of their fingerprint, common ones last, the same for all documents;
-    ``rest`` counts those of the set from this one on.
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written once. Columns take less room than the rows of a checkpoint, and Spark knows their true size."""
+    path = job_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def rare_shingles(rows: DataFrame, ids: DataFrame, common: np.ndarray) -> DataFrame:
+    """print, size and the rarest shingles of the documents in ``ids``, and perhaps of a few others.
+
+    Shingles are in order of their fingerprint, common ones last, the same for all documents.
     """
-    sent = rows.sparkSession.sparkContext.broadcast(common)
+    spark = rows.sparkSession
+    sent = spark.sparkContext.broadcast((common, marks(ids.select(F.xxhash64("id").alias("key")))))
 
     def each(part: pa.RecordBatch) -> dict:
-        sets = shingle_sets(part.column(1))
-        name = np.array([mix(np.array([s.sum(dtype=np.uint64) + np.uint64(len(s))]))[0] for s in sets], np.uint64)
-        _, once = np.unique(name, return_index=True)
+        late_ones, wanted = sent.value
+        sets = [s for s in shingle_sets(part.filter(pa.array(marked(part.column(0).to_numpy(), wanted))).column(1)) if len(s)]
         picked = []
-        for i in once:
-            s, p = sets[i], len(sets[i]) - needed(len(sets[i])) + 1
-            if len(s):
-                late = marked(s, sent.value)
-                picked.append((i, np.concatenate([s[~late][:p], s[late][: max(0, p - int((~late).sum()))]])))
-        of = np.repeat([i for i, _ in picked], [len(p) for _, p in picked]).astype(np.int64)
-        shingles = np.concatenate([p for _, p in picked]) if picked else np.zeros(0, np.uint64)
-        size = np.array([len(s) for s in sets], np.int64)
-        rest = [len(sets[i]) - np.arange(len(p)) for i, p in picked]
-        ids = part.column(0)
-        return {"id": pa.concat_arrays([ids, pa.nulls(len(of), ids.type)]),
-                "print": pa.array(np.append(name, name[of]).view(np.int64)),
-                "size": pa.array(np.append(size, size[of])),
-                "rest": pa.concat_arrays([pa.nulls(len(ids), pa.int64()), *map(pa.array, rest)]),
-                "shingle": pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(shingles.view(np.int64))])}
-
-    schema = T.StructType([T.StructField("id", rows.schema[0].dataType), *T.StructType.fromDDL("print long, size long, rest long, shingle long")])
-    _mapped(rows, schema, each).write.parquet(path)
-    return rows.sparkSession.read.schema(schema).parquet(path)
-
-
-def shared(postings: DataFrame) -> DataFrame:
-    """The postings whose shingle is in several, and perhaps a few others."""
-    again = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    sent = postings.sparkSession.sparkContext.broadcast(marks(again))
+        for s in sets:
+            late, p = marked(s, late_ones), len(s) - needed(len(s)) + 1
+            picked.append(np.concatenate([s[~late][:p], s[late][: max(0, p - int((~late).sum()))]]).view(np.int64))
+        return {"print": prints(sets), "size": pa.array([len(s) for s in sets], pa.int64()), "shingles": pa.array(picked, pa.list_(pa.int64()))}
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            yield b.filter(pa.array(marked(b.column(0).to_numpy(), sent.value)))
+    keyed = rows.select(F.xxhash64("id").alias("key"), "text")
+    return stored(_mapped(keyed, "print long, size long, shingles array<long>", each), "shingles")
 
-    return postings.select("shingle", "print", "rest").mapInArrow(work, "shingle long, print long, rest long").distinct()
 
+def shared(told: DataFrame) -> DataFrame:
+    """A row for each rare shingle that several sets have, and each of these sets.
+
+    ``ties`` is how many of its rare shingles the set may share with any other
+    at all, ``rest`` counts those of the set from this one on, and ``leader``
+    is the set with most ties among those of the shingle.
+    """
+    # Counted by their leading bits, which take less room; a chance match only costs time.
+    slot = F.shiftrightunsigned("shingle", 24).alias("slot")
+    again = told.select(F.explode("shingles").alias("shingle")).groupBy(slot).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sent = told.sparkSession.sparkContext.broadcast(marks(again.select(F.shiftleft("slot", 24).alias("shingle"))))
 
-def texts_of(rows: DataFrame, ids: DataFrame, path: str) -> DataFrame:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            keys, count = b.column(0).flatten().to_numpy(), b.column(0).value_lengths().to_numpy()
+            name, size = b.column(1).to_numpy(), b.column(2).to_numpy()
+            owner = np.repeat(np.arange(len(count)), count)
+            rest = size[owner] - np.arange(len(keys)) + np.repeat(np.cumsum(count) - count, count)
+            kept = marked(keys, sent.value)
+            of = owner[kept]
+            ties = np.bincount(of, minlength=len(count))
+            yield pa.RecordBatch.from_pydict({"shingle": keys[kept], "print": name[of], "size": size[of], "ties": ties[of], "rest": rest[kept]})
+
+    found = told.select("shingles", "print", "size").mapInArrow(
+        work, "shingle long, print long, size long, ties long, rest long")
+    # Dealt out by shingle once: that serves to drop repeated sets, to count those left and to find their leader.
+    alike = Window.partitionBy("shingle")
+    return stored(found.repartition("shingle").distinct().select(
+        "*", F.count(F.lit(1)).over(alike).alias("n"), F.max(F.struct("ties", "print")).over(alike)["print"].alias("leader")
+    ).where("n > 1").drop("n"), "shared-shingles")
+
+
+def texts_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """A text for the print of each document in ``ids``: it takes half the room of its shingle set, or less."""
     sent = rows.sparkSession.sparkContext.broadcast(marks(ids.select(F.xxhash64("id").alias("key"))))
 
     def each(part: pa.RecordBatch) -> dict:
         part = part.filter(pa.array(marked(part.column(0).to_numpy(), sent.value)))
         sets = shingle_sets(part.column(1))
-        name = [int(mix(np.array([s.sum(dtype=np.uint64) + np.uint64(len(s))])).view(np.int64)[0]) for s in sets]
-        return {"print": pa.array(name, pa.int64()), "text": part.column(1)}
+        return {"print": prints(sets), "text": part.column(1)}
 
     keyed = rows.select(F.xxhash64("id").alias("key"), "text")
-    _mapped(keyed, "print long, text string", each).write.parquet(path)
-    return rows.sparkSession.read.schema("print long, text string").parquet(path).dropDuplicates(["print"])
+    return stored(_mapped(keyed, "print long, text string", each), "shingled-texts").dropDuplicates(["print"])
 
 
 def open_groups(asks: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -275,39 +303,30 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     its own component. Rows that share an id but not a text are told apart by
     their texts. No link between different sets is missed.
     """
-    spark = docs.sparkSession
-    state_root(spark)
     rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    common = marks(common_shingles(rows.select("text")))
-    told = rare_shingles(rows, common, job_dir(spark, "shingles"))
-    known = told.where("shingle is null").select("id", "print", "size")
-    met = shared(told.where("shingle is not null").select("shingle", "print", "rest")).checkpoint()
-
-    # ``ties``: how many of its rare shingles a set shares with any other at all.
-    sizes = known.groupBy("print").agg(F.min("id").alias("id"), F.min("size").alias("size")).join(
-        met.groupBy("print").agg(F.count(F.lit(1)).alias("ties")), "print", "left").checkpoint()
+    surveyed = survey(rows)
+    known = surveyed.where("n is null").select("id", "print", "size")
+    sizes = stored(known.groupBy("print").agg(F.min("id").alias("id"), F.min("size").alias("size")), "distinct-sets")
+    met = shared(rare_shingles(rows, sizes.select("id"), marks(common_shingles(surveyed))))
 
     def opened(asks: DataFrame, members: DataFrame) -> DataFrame:
-        prints = asks.select("print").union(members.select("print")).distinct()
-        texts = texts_of(rows, sizes.join(prints, "print", "left_semi").select("id"), job_dir(spark, "shingled-texts"))
-        return open_groups(asks, members, texts).checkpoint()
-
-    # Of each shingle's documents the one with most ties leads; those that share enough with it ask to join.
-    met = met.join(sizes.select("print", "size", "ties"), "print").checkpoint()
-    leader = met.groupBy("shingle").agg(F.max_by("print", F.struct("ties", "print")).alias("group"))
-    asks = asked(met.join(leader, "shingle").where("print != group"), sizes, sizes.select(
-        F.col("print").alias("group"), F.col("size").alias("low"), F.col("size").alias("high"))).checkpoint()
+        compared = asks.select("print").union(members.select("print")).distinct()
+        texts = texts_of(rows, sizes.join(compared, "print", "left_semi").select("id"))
+        return stored(open_groups(asks, members, texts), "similar-pairs")
+
+    # Of each shingle's documents the one with most ties leads; those that share enough with it are compared with it.
+    leaders = sizes.select(F.col("print").alias("group"), F.col("size").alias("low"), F.col("size").alias("high"))
+    asks = stored(asked(met.where("print != leader").select("print", F.col("leader").alias("group")), sizes, leaders), "asked-leaders")
     links = opened(asks, asks.select(F.col("group").alias("print"), "group").distinct())
-    # A leader that found another one takes its own followers along.
-    led = links.join(sizes.select(F.col("print").alias("b"), "ties"), "b").groupBy(F.col("a").alias("print")).agg(
-        F.max_by("b", F.struct("ties", "b")).alias("group"))
-    higher = led.select(F.col("print").alias("group"), F.col("group").alias("next"))
-    groups = led.join(higher, "group", "left").select("print", F.coalesce("next", "group").alias("group"))
+    # All that hangs together by now is one group, however many leaders it has.
+    groups = components(links).withColumnRenamed("node", "print")
 
     # Shingles that still lie in several groups: documents of the later group ask the earlier ones. The first shingle
     # that two similar sets share has enough of both sets behind it, so shingles with less behind them ask nothing.
     # Edited copies put their own edits first, and the many shingles of the text they come from later.
-    placed = met.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print")).checkpoint()
+    alike = Window.partitionBy("shingle")
+    grouped = met.drop("leader").join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
+    placed = grouped.select("*", F.min("group").over(alike).alias("first"), F.max("group").over(alike).alias("last")).where("first < last")
     present = placed.groupBy("shingle", F.col("group").alias("other")).agg(
         F.min("size").alias("low"), F.max("size").alias("high"), F.max("ties").alias("most"), F.max("rest").alias("their_rest"))
     least_size = F.greatest("low", F.ceil(F.col("size") * SHARE / 100))
@@ -315,13 +334,14 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.least("ties", "most") >= least_needed(F.col("size"), F.col("low"), F.col("high"))).where(
         F.least("rest", "their_rest") >= F.ceil((F.col("size") + least_size) * SHARE / (100 + SHARE))).select(
         "print", F.col("other").alias("group"))
-    members = placed.select("print", "group").distinct()
     # Those that meet a group so are counted: all their rare shingles that the group holds.
-    shares = across.distinct().join(met.select("print", "shingle"), "print").join(
-        present.select("shingle", F.col("other").alias("group")), ["shingle", "group"])
-    spans = members.join(sizes, "print").groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    asks = asked(shares, sizes, spans).checkpoint()
-    more = opened(asks, members.join(asks.select("group").distinct(), "group", "left_semi"))
+    across = stored(across.distinct(), "met-groups")
+    held = grouped.select("shingle", "group").join(across.select("group").distinct(), "group", "left_semi").distinct()
+    shares = across.join(met.select("print", "shingle"), "print").join(held, ["shingle", "group"])
+    members = sizes.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
+    spans = members.groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    asks = stored(asked(shares, sizes, spans), "asked-groups")
+    more = opened(asks, members.select("print", "group").join(asks.select("group").distinct(), "group", "left_semi"))
     groups = components(links.union(more)).withColumnRenamed("node", "print")
 
     whole = known.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
