@@ -2,10 +2,9 @@
 
 Two sets of a Jaccard similarity of SHARE percent have one of their rarest
 shingles in common, so only those are compared across documents. Documents
-first gather in groups around a leader that they match. Each group then stores
-the union of its shingles: a document from elsewhere that shares a rare
-shingle with the group is measured against the union, and only if enough of it
-is there are the group's documents opened and compared one by one. Documents
+first gather in groups around a leader that they match. A document from
+elsewhere opens a group only if it shares several of the rarest shingles with
+it; then the group's documents are compared with it one by one. Documents
 with equal sets count as one throughout, so copies never meet in pairs.
 """
 
@@ -31,6 +30,8 @@ SHARE = 75
 COMMON, COMMON_HERE = 8, 3
 # Keys are remembered by so many leading bits: 16 MB at most, and a chance match only costs time.
 MARK_BITS = 27
+# A document opens a group if it shares so many of the first shingles that similar sets have in common.
+FIRST_SHARED = 8
 # A task compares so many documents of a group with so many others at once.
 PART = 256
 # Text that is worked on at once.
@@ -59,15 +60,21 @@ def rare_needed(one: Column, other: Column) -> Column:
     return together - F.ceil(F.greatest(one, other) * SHARE / 100) + 1
 
 
-def marks(keys: DataFrame) -> np.ndarray:
-    """The leading bits of all values of the one column ``keys``, as a bitmap made by Spark's bitmap aggregates."""
-    # Spark's buckets of 32768 bits count from 1, and so do the values in them.
-    slot = F.shiftrightunsigned(F.col(keys.columns[0]), 64 - MARK_BITS) + 1
-    parts = keys.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+def marked_parts(keys: DataFrame) -> DataFrame:
+    """part and bits: a bitmap of the leading bits of all values of the one column ``keys``, at most 4096 rows of 4 KB."""
+    return keys.select(_slot(F.col(keys.columns[0])).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+
+
+def _slot(key: Column) -> Column:
+    # Spark's buckets of 32768 bits count from 1, and so do the values in them.
+    return F.shiftrightunsigned(key, 64 - MARK_BITS) + 1
+
+
+def marks(keys: DataFrame) -> np.ndarray:
+    """The bitmap of ``marked_parts`` in one piece."""
     out = np.zeros(((1 << MARK_BITS) // 32768, 4096), np.uint8)
-    # At most 4096 rows of 4 KB.
-    for r in parts.collect():
+    for r in marked_parts(keys).collect():
         out[r.part - 1] = np.frombuffer(r.bits, np.uint8)
     return out.ravel()
 
@@ -77,6 +84,19 @@ def marked(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[slot >> 3] >> (slot & 7) & 1).astype(bool)
 
 
+def parted(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may be among the values of the one column ``keys``, and those where it is not.
+
+    A chance match counts as the former. No row moves.
+    """
+    parts = stored(marked_parts(keys), "marks").select(F.col("part").alias("part of marks"), F.col("bits").alias("bits of marks"))
+    at = F.bitmap_bit_position(_slot(key))
+    byte = F.conv(F.hex(F.substring("bits of marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    hit = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    looked_up = rows.join(F.broadcast(parts), F.bitmap_bucket_number(_slot(key)) == F.col("part of marks"), "left")
+    return looked_up.where(hit).drop(*parts.columns), looked_up.where(~hit).drop(*parts.columns)
+
+
 def _mapped(rows: DataFrame, schema: str | T.StructType, each: Callable[[pa.RecordBatch], dict]) -> DataFrame:
     """Rows made from slices of ``rows``, whose last column is text."""
 
@@ -295,6 +315,33 @@ def asked(meetings: DataFrame, sizes: DataFrame, groups: DataFrame) -> DataFrame
             .where(F.col("shares") >= need).select("print", "group"))
 
 
+def asked_across(grouped: DataFrame) -> DataFrame:
+    """print and group of the documents that may be similar to a member of an earlier group.
+
+    ``grouped``: shingle, print, size, ties and rest as ``shared`` gives them,
+    and the document's group with the low and high size of all its members.
+
+    The first shingle that two similar sets share has enough of both sets
+    behind it for all they must share, the second for one less, and so on. So
+    only shingles with that much behind them count, and of these a document
+    must share FIRST_SHARED with a group, or all that it needs if that is less.
+    Edited copies put their own edits first and the text they come from later;
+    long texts that have a phrase in common by chance share one shingle, not several.
+    """
+    alike = Window.partitionBy("shingle")
+    placed = grouped.select("*", F.min("group").over(alike).alias("first"), F.max("group").over(alike).alias("last")).where("first < last")
+    # The sizes are those of the whole group at each shingle, so that a document needs the same number at all of them.
+    present = placed.groupBy("shingle", F.col("group").alias("other")).agg(
+        F.min("low").alias("least"), F.max("high").alias("largest"), F.max("ties").alias("most"), F.max("rest").alias("their_rest"))
+    need = least_needed(F.col("size"), F.col("least"), F.col("largest"))
+    first = F.least(need, F.lit(FIRST_SHARED))
+    together = F.ceil((F.col("size") + F.greatest("least", F.ceil(F.col("size") * SHARE / 100))) * SHARE / (100 + SHARE))
+    meetings = placed.join(present, "shingle").where("other < group").where(F.least("ties", "most") >= need).where(
+        F.least("rest", "their_rest") > together - first)
+    return meetings.groupBy("print", F.col("other").alias("group")).agg(
+        F.count(F.lit(1)).alias("shares"), F.max(first).alias("first")).where("shares >= first").select("print", "group")
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row of ``docs``: doc_id, n_shingles and component_id, the smallest id reachable by links.
 
@@ -321,26 +368,12 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # All that hangs together by now is one group, however many leaders it has.
     groups = components(links).withColumnRenamed("node", "print")
 
-    # Shingles that still lie in several groups: documents of the later group ask the earlier ones. The first shingle
-    # that two similar sets share has enough of both sets behind it, so shingles with less behind them ask nothing.
-    # Edited copies put their own edits first, and the many shingles of the text they come from later.
-    alike = Window.partitionBy("shingle")
-    grouped = met.drop("leader").join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
-    placed = grouped.select("*", F.min("group").over(alike).alias("first"), F.max("group").over(alike).alias("last")).where("first < last")
-    present = placed.groupBy("shingle", F.col("group").alias("other")).agg(
-        F.min("size").alias("low"), F.max("size").alias("high"), F.max("ties").alias("most"), F.max("rest").alias("their_rest"))
-    least_size = F.greatest("low", F.ceil(F.col("size") * SHARE / 100))
-    across = placed.join(present, "shingle").where("other < group").where(
-        F.least("ties", "most") >= least_needed(F.col("size"), F.col("low"), F.col("high"))).where(
-        F.least("rest", "their_rest") >= F.ceil((F.col("size") + least_size) * SHARE / (100 + SHARE))).select(
-        "print", F.col("other").alias("group"))
-    # Those that meet a group so are counted: all their rare shingles that the group holds.
-    across = stored(across.distinct(), "met-groups")
-    held = grouped.select("shingle", "group").join(across.select("group").distinct(), "group", "left_semi").distinct()
-    shares = across.join(met.select("print", "shingle"), "print").join(held, ["shingle", "group"])
+    # Shingles that still lie in several groups: documents of the later group ask the earlier ones.
     members = sizes.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
-    spans = members.groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    asks = stored(asked(shares, sizes, spans), "asked-groups")
+    spans = sizes.join(groups, "print").groupBy("group").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    grouped = met.drop("leader").join(groups.join(spans, "group"), "print", "left").withColumns(
+        {"group": F.coalesce("group", "print"), "low": F.coalesce("low", "size"), "high": F.coalesce("high", "size")})
+    asks = stored(asked_across(grouped), "asked-groups")
     more = opened(asks, members.select("print", "group").join(asks.select("group").distinct(), "group", "left_semi"))
     groups = components(links.union(more)).withColumnRenamed("node", "print")
 
