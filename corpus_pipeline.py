@@ -55,9 +55,15 @@ def named(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The named ``docs`` without those in ``dropped``, and of repeated rows one."""
-    names = dropped.select(F.col("doc_id").alias(ROW)).distinct()
-    return docs.dropDuplicates([ROW]).join(names, ROW, "left_anti").drop(ROW)
+    """The named ``docs`` without those in ``dropped``, and of repeated rows one.
+
+    Only rows that may be dropped or repeated are looked up by name. All others stay where they are, so their texts do not move.
+    """
+    names = similar_documents.stored(dropped.select(F.col("doc_id").alias(ROW)).distinct(), "dropped-names")
+    repeated = docs.groupBy(ROW).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(ROW)
+    known = names.union(repeated).select(F.xxhash64(ROW).alias("key"))
+    in_doubt, others = similar_documents.parted(docs, F.xxhash64(ROW), known)
+    return others.unionByName(in_doubt.dropDuplicates([ROW]).join(names, ROW, "left_anti")).drop(ROW)
 
 
 STAGES = [

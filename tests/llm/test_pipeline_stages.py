@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -42,6 +43,17 @@ def test_different_texts_stay_whatever_their_ids(spark, base):
     assert texts(apart) == sorted((r for r in left if r[0] != 9), key=str)
 
 
+def test_texts_move_only_where_a_row_may_go(spark):
+    docs = pipeline.named(spark.createDataFrame([(i % 38, prose(i % 39), "a", 1, "x") for i in range(40)], SCHEMA))
+    gone = docs.where("doc_id in (3, 5)").select(docs[pipeline.ROW].alias("doc_id"))
+    twice = pipeline.without(docs.union(docs.where("doc_id = 7")), gone)
+    assert texts(twice) == sorted(((i % 38, prose(i % 39)) for i in range(40) if i % 38 not in (3, 5)), key=str)
+    where = F.spark_partition_id()
+    before = {(r.doc_id, r.text): r.p for r in docs.withColumn("p", where).collect()}
+    after = {(r.doc_id, r.text): r.p for r in pipeline.without(docs, gone).withColumn("p", where).collect()}
+    assert len(after) == 38 and all(before[row] == p for row, p in after.items())
+
+
 def test_copied_benchmark_items_go(spark, base):
     docs = spark.createDataFrame([(1, prose(9, 30), "a", 1, "x"), (None, prose(5), "a", 1, "x"), (3, None, None, 1, "x")], SCHEMA)
     clean = STAGES["benchmark decontamination"](spark, docs, base)
