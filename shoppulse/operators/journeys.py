@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.timecols import local_date
 from shoppulse.operators.startups import logs_of_devices
+from shoppulse.sources.sinks import stored
 
 PAUSE = dt.timedelta(minutes=30)
 HOUR_MS = 3_600_000
@@ -51,6 +52,7 @@ def app_visits(posts: DataFrame, tz: str, pause: dt.timedelta = PAUSE) -> DataFr
     pause longer than ``pause``. Later events belong to no visit. Within each
     hour of a device the rows find their visit by order; events before the
     first startup or pause of an hour go on with what the hours before left open.
+    These parts of visits are stored, as they are read once in order and once to be put together.
     """
     longest = int(pause.total_seconds() * 1000)
     logs = logs_of_devices(posts, tz).dropDuplicates(["request_id"]).withColumn("hour", F.floor(F.col("ts") / HOUR_MS))
@@ -65,6 +67,7 @@ def app_visits(posts: DataFrame, tz: str, pause: dt.timedelta = PAUSE) -> DataFr
     parts = marked.groupBy("mid", "hour", "open").agg(
         F.count_if(~F.col("startup")).alias("events"), F.max(event).alias("last"), F.min("ts").alias("first_ts"),
         F.max(F.struct("ts", "request_id")).alias("end"), F.max(F.when(F.col("startup"), F.struct("ts", "logdate"))).alias("start"))
+    parts = stored(parts, "visit-parts")
 
     hours = parts.groupBy("mid", "hour").agg(F.min("first_ts").alias("first_ts"), F.max(F.struct("end", "open")).alias("end"))
     by_hour = Window.partitionBy("mid").orderBy("hour")

@@ -120,3 +120,7 @@ def test_funnel(spark, odd_dir, posts, orders):
         bought[model.local(model.ms(r["create_time"])).strftime("%Y-%m-%d")].add(str(r["user_id"]))
     want = sorted((d, len(m), len(m & carted[d]), len(m & carted[d] & bought[d])) for d, m in launched.items())
     assert sorted(map(tuple, journeys.conversion_funnel_daily(spark, odd_dir).collect())) == want
+
+
+def test_visits_do_not_read_the_requests_again(spark, odd_dir):
+    assert not [f for f in journeys.app_visits(spark, odd_dir).inputFiles() if "app_posts" in f]
