@@ -16,8 +16,8 @@ from shoppulse import llm
 # Tasks carry this subpackage's code along, so that executors need no copy of it.
 cloudpickle.register_pickle_by_value(llm)
 
-# Text that is worked on at once: numpy temporaries take some tens of bytes for each byte of it.
-CHUNK_BYTES = 4 << 20
+# Text that is worked on at once: numpy temporaries take some tens of bytes for each byte of it, in every task of an executor.
+CHUNK_BYTES = 1 << 20
 
 
 def annotate(docs: DataFrame, text: Column, name: str, kind: str,
