@@ -20,12 +20,15 @@ from shoppulse.sources import sinks, versions
 
 # What is summed in the report of a table.
 AMOUNTS = {"order_info": "total_amount", "order_detail": "order_price * sku_num", "sale_detail": "order_amount"}
+# Tables cut from the ledger of requests, which is laid out by day once for all of them.
+# The few rejects are gathered by day when they are written, or each task would leave a small file.
+BY_DAY = ("archive", "startup", "event")
 
 
 def tables(spark: SparkSession, base: str, tz: str = LOCAL_TZ) -> dict[str, tuple[DataFrame, F.Column]]:
     """The rows of every stored table, and the column expression of the day that parts it. Requests are parsed once for four of them."""
     raw = {n: table(spark, base, n) for n in ("order_changes", "order_line_changes", "member_changes", "sku_catalog", "category_tree")}
-    ledger = sinks.cut_lineage(col.collect_rows(col.classify_logs(posts(spark, base), tz)))
+    ledger = sinks.cut_lineage(col.collect_rows(col.classify_logs(posts(spark, base), tz)).hint("rebalance", F.col("logdate")))
     orders, lines = od.latest_orders(raw["order_changes"], tz), od.order_lines(raw["order_line_changes"], raw["order_changes"], tz)
     logdate = F.col("logdate")
     return {
@@ -51,7 +54,8 @@ def rebuild_warehouse(spark: SparkSession, base: str, root: str | None = None, t
     """
     root = root or job_dir(spark, "warehouse")
     before, built = versions.current(spark, root), tables(spark, base, tz)
-    parts = {name: versions.write_parts(rows, day, root, name) for name, (rows, day) in built.items()}
+    parts = {name: (versions.write_placed if name in BY_DAY else versions.write_parts)(rows, day, root, name)
+             for name, (rows, day) in built.items()}
     version = versions.publish(spark, root, before, parts, whole=True)
 
     def summary(name: str) -> DataFrame:

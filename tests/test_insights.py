@@ -121,6 +121,14 @@ def test_hot_items_in_three_batches(spark, odd_dir, posts, tmp_path):
     assert sorted(map(tuple, got.collect())) == plain_rankings(posts, 3)
 
 
+def test_requests_are_laid_out_by_day_once(spark, odd_dir):
+    """The archive and both topics are written as their rows lie, so each day's rows must lie together."""
+    built = warehouse.tables(spark, odd_dir)
+    for name in warehouse.BY_DAY:
+        places = built[name][0].select("logdate", F.spark_partition_id()).distinct().collect()
+        assert len(places) == len({r.logdate for r in places}) > 20
+
+
 def test_rebuilt_tables_are_published_together(spark, odd_dir, posts, orders, lines, tmp_path, monkeypatch):
     root = str(tmp_path / "store")
     got = {(r.table_name, r.date): (r.row_count, r.amount) for r in warehouse.rebuild_warehouse(spark, odd_dir, root).collect()}
