@@ -124,9 +124,9 @@ def closings(posts: DataFrame, lateness: dt.timedelta = LATE_AFTER, tz: str = LO
     per_day = with_batch(posts, batch_ms).groupBy(
         F.floor(now / DAY_MS).cast("int").alias("day"), F.floor((now - late_ms) / DAY_MS - 1).cast("int").alias("closes")
     ).agg(F.min("batch").alias("batch"))
-    own = per_day.select("day", F.lit(None).cast("long").alias("closed_by"))
-    return own.unionByName(per_day.select(F.col("closes").alias("day"), F.col("batch").alias("closed_by"))).groupBy("day").agg(
-        F.min("closed_by").alias("closed_by"))
+    # Both days of a row come from one reading of the posts.
+    own, closes = F.struct("day", F.lit(None).cast("long").alias("closed_by")), F.struct(F.col("closes").alias("day"), F.col("batch").alias("closed_by"))
+    return per_day.select(F.inline(F.array(own, closes))).groupBy("day").agg(F.min("closed_by").alias("closed_by"))
 
 
 def add_late(startups: DataFrame, closed: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:

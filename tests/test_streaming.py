@@ -213,3 +213,18 @@ def test_orders_stream_keeps_latest_version(spark, tmp_path):
     assert got == {1: ("paid", Decimal("0.10")), 2: ("cancelled", None)}
     sums = spark.read.parquet(hourly).collect()
     assert [(r.create_hour, r.order_amount) for r in sums] == [("09", Decimal("0.10"))]
+
+
+def test_closings_read_the_requests_once(spark, tmp_path):
+    """29 March is closed by the first delivery window with a request received two hours after it; nothing closes the 31st."""
+    at = lambda when: dt.datetime.fromisoformat(f"2020-{when}").replace(tzinfo=LOCAL)
+    times = [("03-29 10:00", "03-29 10:01"), ("03-30 01:59", "03-30 02:10"), ("03-30 02:00", "03-30 02:20"), ("03-30 05:00", "03-30 02:15"),
+             ("03-31 09:00", "03-31 09:01"), ("03-31 09:00", "03-31 09:01")]
+    rows = [(i, "col-a", at(received), at(delivered), "") for i, (received, delivered) in enumerate(times)]
+    spark.createDataFrame([*rows, (9, "col-a", None, at("04-01 09:00"), "")], APP_POSTS).write.parquet(str(tmp_path / "posts"))
+    found = dedup.closings(spark.read.schema(APP_POSTS).parquet(str(tmp_path / "posts")))
+    window = lambda when: int(at(when).timestamp()) // 5
+    days = {None if r.day is None else str(dt.date(1970, 1, 1) + dt.timedelta(r.day)): r.closed_by for r in found.collect()}
+    assert days == {None: window("04-01 09:00"), "2020-03-28": window("03-29 10:01"), "2020-03-29": window("03-30 02:15"),
+                    "2020-03-30": window("03-31 09:01"), "2020-03-31": None}
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
