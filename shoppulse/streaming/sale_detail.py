sale_detail_stream: read the order table and parse changes less often

Symptom: sale_detail_stream read its stored orders four times in each batch and parsed the JSON of a change again for every use.
Evidence: The plan had two order scans to find the days to renew, and two more for the rows of those days, one of them only to filter lines that the next join drops anyway.
Fix: One scan finds the orders with changes, the needless filter join is gone, and a batch is parsed once before it is cached.
Effect: at 1 GB of input CPU 596 -> 785 s, shuffle 0.45 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 5.00 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 191 -> 191 MB; at 6 GB of input CPU 1597 -> 1234 s, shuffle 3.37 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 54.50 -> 29.71 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 591 -> 497 s, shuffle 0.43 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 9.03 -> 4.99 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 192 -> 192 MB.

@@ -39,9 +39,14 @@ def envelope(lines: DataFrame, orders: DataFrame, members: DataFrame) -> DataFra
     return wrap(lines, "line").unionByName(wrap(orders, "order")).unionByName(wrap(members, "member"))
 
 
+def parsed(batch: DataFrame) -> DataFrame:
+    """The changes of an ``envelope`` batch, each parsed once into the column of its kind."""
+    return batch.select("kind", *[
+        F.when(F.col("kind") == kind, F.from_json("payload", schema)).alias(kind) for kind, schema in _KINDS.items()])
+
+
 def _open(batch: DataFrame, kind: str) -> DataFrame:
-    schema = _KINDS[kind]
-    return batch.where(F.col("kind") == kind).select(F.from_json("payload", schema).alias("r")).select("r.*")
+    return batch.where(F.col("kind") == kind).select(f"{kind}.*")
 
 
 def stored_lines(changes: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
@@ -54,9 +59,17 @@ def stored_members(changes: DataFrame) -> DataFrame:
         "bucket", F.pmod(F.col("user_id"), F.lit(MEMBER_BUCKETS)).cast("int")).select(*MEMBER_STORED.fieldNames())
 
 
+def changed_orders(orders: DataFrame, lines: DataFrame, order_changes: DataFrame, members: DataFrame) -> DataFrame:
+    """The stored ``orders`` with new lines, versions of their own or versions of their buyer, in one reading of the table."""
+    own = lines.select("order_id").union(order_changes.select("order_id")).distinct().withColumn("own", F.lit(True))
+    buyers = members.select("user_id").distinct().withColumn("buyer", F.lit(True))
+    marked = orders.join(own, "order_id", "left").join(buyers, "user_id", "left")
+    return marked.where("own or buyer").drop("own", "buyer")
+
+
 def apply_changes(spark: SparkSession, root: str, batch: DataFrame, skus: DataFrame, categories: DataFrame,
                   tz: str = LOCAL_TZ) -> list[str]:
-    """Merge one batch of changes and rewrite the sale-detail days it touches; returns those days."""
+    """Merge one batch of ``parsed`` changes and rewrite the sale-detail days it touches; returns those days."""
     lines_new = _open(batch, "line")
     orders_new = _open(batch, "order")
     members_new = _open(batch, "member")
@@ -69,18 +82,14 @@ def apply_changes(spark: SparkSession, root: str, batch: DataFrame, skus: DataFr
     orders = read_orders(spark, tables["orders"], tz=tz)
     lines = stored_lines(sinks.read_partitioned(spark, tables["lines"], LINE_STORED), tz)
     members = stored_members(sinks.read_partitioned(spark, tables["members"], MEMBER_STORED))
-    changed_orders = lines_new.select("order_id").union(orders_new.select("order_id")).distinct()
-    touched = (
-        orders.join(changed_orders, "order_id", "left_semi").select("create_date")
-        .union(orders_new.select(local_date("create_time", tz).alias("create_date")))
-        .union(orders.join(members_new.select("user_id").distinct(), "user_id", "left_semi").select("create_date"))
-    )
+    touched = changed_orders(orders, lines_new, orders_new, members_new).select("create_date").union(
+        orders_new.select(local_date("create_time", tz).alias("create_date")))
     days = sinks.touched_values(touched, "create_date")
     if not days:
         return []
     day_orders = read_orders(spark, tables["orders"], days, tz)
-    day_lines = lines.join(day_orders.select("order_id"), "order_id", "left_semi")
-    rows = sl.build_sale_detail(day_lines, day_orders, members, skus, categories, tz)
+    # Lines of other days find no order here and fall out.
+    rows = sl.build_sale_detail(lines, day_orders, members, skus, categories, tz)
     sinks.overwrite_partitions(sinks.cut_lineage(rows), tables["sale_detail"], ["dt"])
     return days
 
@@ -92,7 +101,7 @@ def run_sale_detail(lines: DataFrame, orders: DataFrame, members: DataFrame, sku
     stream = envelope(lines, orders, members)
 
     def each(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        df = parsed(df).persist()
         try:
             apply_changes(spark, root, df, skus, categories, tz)
         finally:
